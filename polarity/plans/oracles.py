@@ -1,7 +1,215 @@
-"""DuckDB SQL that states what some queries return, for testing them.
+"""DuckDB SQL stating what some named queries return, for testing them.
 
 Each statement reads the tables as DuckDB views named after them
-(``tweets_raw``, ``tweets_labelled``, ``media_feed``).
+(``tweets_raw``, ``tweets_labelled``, ``media_feed``).  DuckDB's RE2 regexes
+have no look-around and a narrower ``\\s``, so the cleaner's patterns are
+restated: white space is spelled out as Java's six characters, and the
+free-standing ``rt`` is matched together with its neighbours and put back,
+twice, because one pass cannot see an ``rt`` whose left neighbour the previous
+match consumed.
 """
 
-ORACLES: dict[str, str] = {}
+from __future__ import annotations
+
+WS = r"[ \t\n\x0B\f\r]"
+NON_WS = r"[^ \t\n\x0B\f\r]"
+RT = r"(^|[^\p{L}\p{Nd}_])rt([^\p{L}\p{Nd}_]|$)"
+
+
+def _re(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def lower_sql(x: str) -> str:
+    return f"lower({x})"
+
+
+def mentions_sql(x: str) -> str:
+    return f"regexp_replace({x}, {_re('@' + NON_WS + '+')}, 'USER_MENTION', 'g')"
+
+
+def links_sql(x: str) -> str:
+    return f"regexp_replace({x}, {_re(r'www\.' + NON_WS + '+|https?://' + NON_WS + '+')}, 'LINK', 'g')"
+
+
+def hashtags_sql(x: str) -> str:
+    return f"regexp_replace({x}, {_re('#(' + NON_WS + '+)')}, '''\\1''', 'g')"
+
+
+def retweet_sql(x: str) -> str:
+    once = f"regexp_replace({x}, {_re(RT)}, '\\1\\2', 'g')"
+    return f"regexp_replace({once}, {_re(RT)}, '\\1\\2', 'g')"
+
+
+def dots_sql(x: str) -> str:
+    return f"regexp_replace({x}, {_re(r'\.{2,}')}, ' ', 'g')"
+
+
+def squeeze_sql(x: str) -> str:
+    trimmed = f"regexp_replace({x}, {_re(r'^[\x00-\x20]+|[\x00-\x20]+$')}, '', 'g')"
+    return f"regexp_replace({trimmed}, {_re(WS + '+')}, ' ', 'g')"
+
+
+def punct_sql(x: str) -> str:
+    return f"regexp_replace({x}, {_re(r'[^A-Za-z0-9_ \t\n\x0B\f\r.$]')}, '', 'g')"
+
+
+def tokenize_sql(x: str) -> str:
+    return (f"CASE WHEN {x} IS NULL THEN NULL "
+            f"WHEN {x} <> '' AND rtrim({x}, ' ') = '' THEN []::VARCHAR[] "
+            f"ELSE string_split(rtrim({x}, ' '), ' ') END")
+
+
+def keep_words_sql(tokens: str) -> str:
+    return f"list_filter({tokens}, lambda w: regexp_full_match(w, '[a-zA-Z][a-zA-Z0-9._]*'))"
+
+
+def join_sql(words: str) -> str:
+    return f"array_to_string({words}, ' ')"
+
+
+def clean_sql(x: str) -> str:
+    t = punct_sql(squeeze_sql(dots_sql(retweet_sql(hashtags_sql(links_sql(mentions_sql(lower_sql(x))))))))
+    return f"CASE WHEN {x} IS NULL THEN NULL ELSE {join_sql(keep_words_sql(tokenize_sql(t)))} END"
+
+
+def _raw_step(expr: str) -> str:
+    return f"SELECT tweet_id, fetched_at, {expr} AS tweets FROM tweets_raw"
+
+
+SPLIT_U = "(('0x' || substr(md5('11:' || id::VARCHAR), 1, 8))::BIGINT / 4294967296.0)"
+GOOD = "IN (0, 1, 2)"
+
+SELECT_TEXT_SQL = "SELECT tweet_id, fetched_at, tweets FROM tweets_raw"
+VALID_ROWS_SQL = "SELECT tweet_id, fetched_at, tweets FROM tweets_raw WHERE tweets IS NOT NULL"
+REJECTED_ROWS_SQL = "SELECT tweet_id, fetched_at FROM tweets_raw WHERE tweets IS NULL"
+ROW_COUNTS_SQL = ("SELECT count(tweets) AS clean, count(*) FILTER (WHERE tweets IS NULL) AS rejected "
+                  "FROM tweets_raw")
+LOWERCASE_TEXT_SQL = _raw_step(lower_sql("tweets"))
+MASK_MENTIONS_SQL = _raw_step(mentions_sql("tweets"))
+MASK_LINKS_SQL = _raw_step(links_sql("tweets"))
+UNWRAP_HASHTAGS_SQL = _raw_step(hashtags_sql("tweets"))
+DROP_RETWEET_MARKER_SQL = _raw_step(retweet_sql("tweets"))
+COLLAPSE_DOTS_SQL = _raw_step(dots_sql("tweets"))
+SQUEEZE_WHITESPACE_SQL = _raw_step(squeeze_sql("tweets"))
+STRIP_PUNCTUATION_SQL = _raw_step(punct_sql("tweets"))
+CLEAN_TEXT_SQL = _raw_step(clean_sql("tweets"))
+PREVIEW_ROWS_SQL = (
+    f"SELECT tweet_id, fetched_at, {clean_sql('tweets')} AS tweets FROM "
+    "(SELECT * FROM tweets_raw WHERE tweets IS NOT NULL ORDER BY tweet_id, fetched_at LIMIT 5)"
+)
+TOKENIZE_WORDS_SQL = f"SELECT id, {tokenize_sql('tweets')} AS tokens FROM tweets_labelled"
+KEEP_WORDS_SQL = f"SELECT id, {keep_words_sql(tokenize_sql('tweets'))} AS words FROM tweets_labelled"
+JOIN_WORDS_SQL = (f"SELECT id, CASE WHEN tweets IS NULL THEN NULL ELSE "
+                  f"{join_sql(keep_words_sql(tokenize_sql('tweets')))} END AS text FROM tweets_labelled")
+SELECT_LABELLED_SQL = "SELECT id, label, tweets FROM tweets_labelled"
+VALIDATE_LABELLED_SQL = f"""
+SELECT * FROM (
+  SELECT id,
+         CASE WHEN tweets IS NULL THEN 'null_text'
+              WHEN label IS NULL OR label NOT {GOOD} THEN 'bad_label'
+              WHEN label_lexical IS NULL OR label_lexical NOT {GOOD} THEN 'bad_label_lexical'
+         END AS reason,
+         label, label_lexical, tweets
+  FROM tweets_labelled)
+WHERE reason IS NOT NULL
+"""
+KEYED_SPLIT_SQL = f"SELECT id, CASE WHEN {SPLIT_U} < 0.7 THEN 'train' ELSE 'test' END AS side FROM tweets_labelled"
+SPLIT_SIZES_SQL = f"""
+WITH u AS (SELECT {SPLIT_U} AS u FROM tweets_labelled WHERE label {GOOD} AND tweets IS NOT NULL),
+w AS (SELECT * FROM (VALUES (0.7), (0.8)) t(weight))
+SELECT w.weight::DOUBLE AS weight, s.side,
+       count(u.u) FILTER (WHERE (s.side = 'train') = (u.u < w.weight))::BIGINT AS n
+FROM w, (VALUES ('train'), ('test')) s(side), u
+GROUP BY w.weight, s.side
+"""
+
+# Scored pairs for the metric queries: the word-list label stands in for a prediction.
+PAIRS = (f"(SELECT label, label_lexical AS prediction FROM tweets_labelled "
+         f"WHERE label {GOOD} AND label_lexical {GOOD})")
+STATS = f"""
+WITH p AS {PAIRS},
+n AS (SELECT count(*) AS n_total FROM p),
+s AS (SELECT label, count(*) AS support, count(*) FILTER (WHERE label = prediction) AS tp FROM p GROUP BY label),
+q AS (SELECT prediction, count(*) AS predicted FROM p GROUP BY prediction),
+c AS (SELECT s.label, s.support, coalesce(q.predicted, 0) AS predicted, s.tp, n.n_total
+      FROM s CROSS JOIN n LEFT JOIN q ON q.prediction = s.label),
+m AS (SELECT label, support, predicted, tp,
+             CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted END AS precision,
+             tp / support AS recall,
+             CASE WHEN n_total = support THEN NULL ELSE (predicted - tp) / (n_total - support) END AS fpr,
+             CASE WHEN tp = 0 THEN 0.0 ELSE 2.0 * tp / (support + predicted) END AS f1,
+             n_total
+      FROM c)
+"""
+CONFUSION_MATRIX_SQL = (f"SELECT label, prediction, count(*) AS n FROM {PAIRS} "
+                        "GROUP BY label, prediction ORDER BY label, prediction")
+CONFUSION_MATRIX_WIDE_SQL = f"""
+SELECT label,
+       count(*) FILTER (WHERE prediction = 0) AS p0,
+       count(*) FILTER (WHERE prediction = 1) AS p1,
+       count(*) FILTER (WHERE prediction = 2) AS p2
+FROM {PAIRS} GROUP BY label ORDER BY label
+"""
+METRICS_REPORT_SQL = STATS + ("SELECT label, support, predicted, tp, precision, recall, fpr, f1 "
+                              "FROM m ORDER BY label")
+CLASS_LABELS_SQL = STATS + "SELECT label, support FROM m ORDER BY label"
+PRECISION_BY_LABEL_SQL = STATS + "SELECT label, precision FROM m"
+RECALL_BY_LABEL_SQL = STATS + "SELECT label, recall FROM m"
+FPR_BY_LABEL_SQL = STATS + "SELECT label, fpr FROM m"
+F1_BY_LABEL_SQL = STATS + "SELECT label, f1 FROM m"
+SUMMARY = STATS + """,
+t AS (SELECT sum(support)::BIGINT AS n,
+             sum(tp) / sum(support) AS accuracy,
+             sum(precision * support) / sum(support) AS weighted_precision,
+             sum(recall * support) / sum(support) AS weighted_recall,
+             sum(f1 * support) / sum(support) AS weighted_f1,
+             CASE WHEN count(fpr) < count(*) THEN NULL ELSE sum(fpr * support) / sum(support) END
+               AS weighted_fpr
+      FROM m)
+"""
+METRICS_SUMMARY_SQL = SUMMARY + ("SELECT coalesce(n, 0) AS n, accuracy, weighted_precision, weighted_recall, "
+                                 "weighted_f1, weighted_fpr FROM t")
+ACCURACY_SQL = SUMMARY + "SELECT accuracy FROM t"
+WEIGHTED_PRECISION_SQL = SUMMARY + "SELECT weighted_precision AS value FROM t"
+WEIGHTED_RECALL_SQL = SUMMARY + "SELECT weighted_recall AS value FROM t"
+WEIGHTED_F1_SQL = SUMMARY + "SELECT weighted_f1 AS value FROM t"
+WEIGHTED_FPR_SQL = SUMMARY + "SELECT weighted_fpr AS value FROM t"
+
+ORACLES: dict[str, str] = {
+    "select_text": SELECT_TEXT_SQL,
+    "valid_rows": VALID_ROWS_SQL,
+    "rejected_rows": REJECTED_ROWS_SQL,
+    "row_counts": ROW_COUNTS_SQL,
+    "lowercase_text": LOWERCASE_TEXT_SQL,
+    "mask_mentions": MASK_MENTIONS_SQL,
+    "mask_links": MASK_LINKS_SQL,
+    "unwrap_hashtags": UNWRAP_HASHTAGS_SQL,
+    "drop_retweet_marker": DROP_RETWEET_MARKER_SQL,
+    "collapse_dots": COLLAPSE_DOTS_SQL,
+    "squeeze_whitespace": SQUEEZE_WHITESPACE_SQL,
+    "strip_punctuation": STRIP_PUNCTUATION_SQL,
+    "clean_text": CLEAN_TEXT_SQL,
+    "preview_rows": PREVIEW_ROWS_SQL,
+    "tokenize_words": TOKENIZE_WORDS_SQL,
+    "keep_words": KEEP_WORDS_SQL,
+    "join_words": JOIN_WORDS_SQL,
+    "select_labelled": SELECT_LABELLED_SQL,
+    "validate_labelled": VALIDATE_LABELLED_SQL,
+    "keyed_split": KEYED_SPLIT_SQL,
+    "split_sizes": SPLIT_SIZES_SQL,
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "confusion_matrix_wide": CONFUSION_MATRIX_WIDE_SQL,
+    "metrics_report": METRICS_REPORT_SQL,
+    "class_labels": CLASS_LABELS_SQL,
+    "precision_by_label": PRECISION_BY_LABEL_SQL,
+    "recall_by_label": RECALL_BY_LABEL_SQL,
+    "fpr_by_label": FPR_BY_LABEL_SQL,
+    "f1_by_label": F1_BY_LABEL_SQL,
+    "metrics_summary": METRICS_SUMMARY_SQL,
+    "accuracy": ACCURACY_SQL,
+    "weighted_precision": WEIGHTED_PRECISION_SQL,
+    "weighted_recall": WEIGHTED_RECALL_SQL,
+    "weighted_f1": WEIGHTED_F1_SQL,
+    "weighted_fpr": WEIGHTED_FPR_SQL,
+}
