@@ -14,12 +14,14 @@ deterministic, so a lost executor's blocks are simply recomputed.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from polarity.functions.text import char_ngrams
 from polarity.operators.features import (
@@ -90,6 +92,27 @@ def class_label(c: Column, classes: int = 3) -> Column:
     )
 
 
+# Rows per task for iterative fits.  Each L-BFGS or k-means round is one pass in
+# which every task returns a full gradient or set of centre sums, so tiny
+# partitions make the rounds cost more in task overhead than in arithmetic.
+ROWS_PER_TASK = 100_000
+
+
+def iteration_input(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> tuple[DataFrame, DataFrame]:
+    """Persist ``df`` for repeated passes and size its partitions by row count.
+
+    Returns the persisted frame (release it with ``unpersist``) and the frame
+    to iterate over: the same rows, coalesced when there are fewer rows than
+    ``rows_per_task`` per partition.  Counting also fills the cache, so the
+    expensive upstream work (cleaning, hashing) runs once.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = kept.count()
+    parts = kept.rdd.getNumPartitions()
+    wanted = max(1, math.ceil(rows / rows_per_task))
+    return kept, (kept.coalesce(wanted) if wanted < parts else kept)
+
+
 def fit_classifier(
     examples: DataFrame,
     classes: int = 3,
@@ -100,7 +123,8 @@ def fit_classifier(
     features: str = "features",
 ) -> LogisticRegressionModel:
     """Multinomial logistic regression by L-BFGS, without intercept or penalty."""
-    train = examples.select(class_label(F.col(label), classes), F.col(features).alias("features"))
+    kept, train = iteration_input(
+        examples.select(class_label(F.col(label), classes), F.col(features).alias("features")))
     lr = LogisticRegression(
         family="multinomial",
         fitIntercept=False,
@@ -110,7 +134,10 @@ def fit_classifier(
         featuresCol="features",
         labelCol="label",
     )
-    return lr.fit(train)
+    try:
+        return lr.fit(train)
+    finally:
+        kept.unpersist()
 
 
 def fit_kmeans(
@@ -248,6 +275,19 @@ def cluster_numbering(assigned: DataFrame, raw: str, order: list[str], k: int) -
     return numbering
 
 
+@dataclass
+class ClusterFit:
+    """A fitted cluster model, the rows with their cluster, and the cache behind them."""
+
+    model: ClusterModel
+    rows: DataFrame
+    cached: DataFrame
+
+    def release(self) -> None:
+        """Drop the persisted rows and vectors; ``rows`` is recomputed if read again."""
+        self.cached.unpersist()
+
+
 def fit_clusters(
     df: DataFrame,
     spec: FeatureSpec,
@@ -257,17 +297,20 @@ def fit_clusters(
     max_iter: int = 100,
     tol: float = 1e-4,
     seed: int = 11,
-) -> tuple[ClusterModel, DataFrame]:
+) -> ClusterFit:
     """Fit k-means on the hashed features of ``text`` and number the clusters.
 
-    Returns the model and ``df`` with a ``cluster`` column.  The assigned rows
-    are persisted (memory and disk) because the numbering pass and the
-    caller's output both read them; ``unpersist`` it when done.
+    Returns the model and ``df`` with a ``cluster`` column.  The rows with
+    their vectors are persisted (memory and disk) so that the fit, the
+    numbering pass and the caller's output clean and hash each text once;
+    ``release`` the result when done.
     """
-    feats = spec.featurize(df, text, "features")
-    kmeans = fit_kmeans(feats, k=k, max_iter=max_iter, tol=tol, seed=seed)
+    kept, fit_input = iteration_input(spec.featurize(df, text, "__features"))
+    kmeans = fit_kmeans(fit_input, k=k, max_iter=max_iter, tol=tol, seed=seed, features="__features")
     model = ClusterModel(kmeans, spec)
-    assigned = model.raw_assign(df, text).persist()
+    raw_model = kmeans.copy()
+    raw_model.setFeaturesCol("__features").setPredictionCol("__cluster")
+    assigned = raw_model.transform(kept).drop("__features")
     model.numbering = cluster_numbering(assigned, "__cluster", order, len(kmeans.clusterCenters()))
     out = assigned.withColumn("cluster", model.renumber(F.col("__cluster"))).drop("__cluster")
-    return model, out
+    return ClusterFit(model, out, kept)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from polarity.operators import metrics
 from polarity.operators.datasets import split_u, usable_labelled, valid_rows
 from polarity.operators.models import (
+    ClusterFit,
     ClusterModel,
     FeatureSpec,
     SentimentModel,
@@ -65,9 +66,12 @@ class PseudoLabels:
 
     model: ClusterModel
     rows: DataFrame  # tweet_id, fetched_at, tweets (cleaned), label
+    fit: ClusterFit | None = None
 
     def release(self) -> None:
-        self.rows.unpersist()
+        """Drop the cached rows behind ``rows``."""
+        if self.fit is not None:
+            self.fit.release()
 
 
 def clean_posts(raw: DataFrame, text: str = "tweets", emoticons: bool = False,
@@ -95,11 +99,11 @@ def pseudo_label(
     and get equal labels.  Clusters are numbered by their smallest key.
     """
     cleaned = clean_posts(raw, text, emoticons, keys)
-    model, assigned = fit_clusters(cleaned, FeatureSpec(n=n, mode="chars"), order=list(keys),
-                                   text="tweets", k=k, max_iter=max_iter, tol=tol, seed=seed)
-    rows = assigned.select(*keys, "tweets", F.col("cluster").alias("label"))
+    fit = fit_clusters(cleaned, FeatureSpec(n=n, mode="chars"), order=list(keys),
+                       text="tweets", k=k, max_iter=max_iter, tol=tol, seed=seed)
+    rows = fit.rows.select(*keys, "tweets", F.col("cluster").alias("label"))
     # The model was fitted on cleaned texts; the one handed out takes raw posts.
-    return PseudoLabels(model.on_raw_text(emoticons), rows)
+    return PseudoLabels(fit.model.on_raw_text(emoticons), rows, fit)
 
 
 def cluster_words(
@@ -118,9 +122,9 @@ def cluster_words(
     Returns the model and ``id, label, cluster``.
     """
     rows = valid_rows(labelled, text).select("id", F.col(label).alias("label"), text)
-    model, assigned = fit_clusters(rows, FeatureSpec(n=n, mode="raw"), order=["id"], text=text,
-                                   k=k, max_iter=max_iter, tol=tol, seed=seed)
-    return model, assigned.select("id", "label", "cluster")
+    fit = fit_clusters(rows, FeatureSpec(n=n, mode="raw"), order=["id"], text=text,
+                       k=k, max_iter=max_iter, tol=tol, seed=seed)
+    return fit.model, fit.rows.select("id", "label", "cluster")
 
 
 def fit_sentiment(

@@ -36,8 +36,8 @@ def _labelled(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, LABELLED)
 
 
-def _raw_step(spark: SparkSession, base: str, step) -> DataFrame:
-    raw = _raw(spark, base)
+def _raw_step(spark: SparkSession, base: str, step, heavy: bool = False) -> DataFrame:
+    raw = spread(_raw(spark, base)) if heavy else _raw(spark, base)
     return raw.select(*RAW_KEYS, step(F.col("tweets")).alias("tweets"))
 
 
@@ -105,23 +105,23 @@ def tag_negative_emoticons(spark: SparkSession, base: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, base: str) -> DataFrame:
     """Every raw post cleaned; null stays null."""
-    return _raw_step(spark, base, T.clean_text)
+    return _raw_step(spark, base, T.clean_text, heavy=True)
 
 
 def clean_text_emoticons(spark: SparkSession, base: str) -> DataFrame:
     """Every raw post cleaned with emoticons turned into EMO_POS / EMO_NEG first."""
-    return _raw_step(spark, base, lambda c: T.clean_text(c, emoticons=True))
+    return _raw_step(spark, base, lambda c: T.clean_text(c, emoticons=True), heavy=True)
 
 
 def char_trigrams(spark: SparkSession, base: str) -> DataFrame:
     """Character trigrams of each cleaned raw post with a text."""
-    raw = D.valid_rows(_raw(spark, base))
+    raw = D.valid_rows(spread(_raw(spark, base)))
     return raw.select(*RAW_KEYS, trigram_terms(F.col("tweets")).alias("trigrams"))
 
 
 def cleaning_marker_counts(spark: SparkSession, base: str) -> DataFrame:
     """One pass profiling the cleaner: empties, mentions, links and emoticon markers."""
-    raw = D.valid_rows(_raw(spark, base)).select("tweets")
+    raw = spread(D.valid_rows(_raw(spark, base)).select("tweets"))
     plain = T.clean_text(F.col("tweets"))
     emo = T.clean_text(F.col("tweets"), emoticons=True)
     cleaned = raw.select(plain.alias("plain"), emo.alias("emo"))
