@@ -18,7 +18,8 @@ from polarity.functions import text as T
 from polarity.operators import datasets as D
 from polarity.operators import metrics as M
 from polarity.operators.features import hashed_tf_long, trigram_terms, word_terms
-from polarity.operators.models import ClusterModel, FeatureSpec, SentimentModel
+from polarity.operators.models import FeatureSpec, SentimentModel
+from polarity.operators.ranking import top_k_per_group
 from polarity.plans import jobs
 from polarity.sources import feed as feed_source
 from polarity.sources.files import read_json, read_libsvm, write_json, write_libsvm
@@ -474,3 +475,30 @@ def ingest_feed(spark: SparkSession, base: str) -> DataFrame:
 def quarantine_feed(spark: SparkSession, base: str) -> DataFrame:
     """Feed messages that cannot be parsed, with the reason."""
     return feed_source.quarantined_messages(feed_source.parse_messages(read_table(spark, base, FEED)))
+
+
+# ---------------------------------------------------------------- profiles
+
+def class_word_frequencies(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent words of each annotated class, copies of a post counted once.
+
+    Words are the tokens of the text split on single spaces, without empty
+    tokens.  The counts are combined map-side and ranked in salted sub-groups,
+    so a class holding most of the vocabulary is never ranked in one task.
+    """
+    usable = D.usable_labelled(_labelled(spark, base)).select("id", "label", "tweets").dropDuplicates(["id"])
+    words = usable.select("label", F.explode(T.tokenize(F.col("tweets"))).alias("word")).where("word <> ''")
+    counts = words.groupBy("label", "word").agg(F.count(F.lit(1)).alias("n"))
+    return top_k_per_group(counts, ["label"], "word", "n", k)
+
+
+def cluster_top_trigrams(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent character trigrams of each pseudo-label cluster.
+
+    Shows what separates the clusters; exact repeats of a post count each time,
+    as they do in the clustering.
+    """
+    rows = _pseudo(spark, base).rows
+    grams = rows.select(F.col("label").alias("cluster"), F.explode(T.char_ngrams(F.col("tweets"))).alias("trigram"))
+    counts = grams.groupBy("cluster", "trigram").agg(F.count(F.lit(1)).alias("n"))
+    return top_k_per_group(counts, ["cluster"], "trigram", "n", k)
