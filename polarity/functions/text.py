@@ -176,8 +176,10 @@ def char_ngrams(c: Column | str, n: int = 3) -> Column:
     """Overlapping ``n``-character windows, spaces included.
 
     A text shorter than ``n`` but not empty gives itself; ``""`` gives ``[]``.
-    A look-ahead regex yields every window in one pass over the text.
+    One look-ahead regex yields every window in a single pass: at each position
+    it captures the next ``n`` characters, or, only at the start of a text
+    shorter than ``n``, the whole text.  The column is referenced once, so an
+    expensive input expression (the cleaner) is never evaluated twice.
     """
-    c = _col(c)
-    windows = F.regexp_extract_all(c, F.lit(f"(?s)(?=(.{{{n}}}))"), 1)
-    return F.when((F.length(c) > 0) & (F.length(c) < n), F.array(c)).otherwise(windows)
+    pattern = f"(?s)(?=(.{{{n}}}|\\A.{{1,{n - 1}}}\\z))"
+    return F.regexp_extract_all(_col(c), F.lit(pattern), 1)

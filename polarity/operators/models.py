@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from polarity.functions.text import char_ngrams
+from polarity.functions.text import char_ngrams, clean_text
 from polarity.operators.features import (
     cleaned_word_terms,
     trigram_terms,
@@ -69,7 +69,17 @@ class FeatureSpec:
     emoticons: bool = False
 
     def featurize(self, df: DataFrame, text: str = "tweets", output: str = "features") -> DataFrame:
-        """Add the feature vector; rows with a null text must be removed first."""
+        """Add the feature vector; rows with a null text must be removed first.
+
+        Modes that clean first compute the cleaned text in a projection of its
+        own, so the splitting or windowing that reads it several times does
+        not run the cleaner more than once per row.
+        """
+        if self.mode in ON_RAW_TEXT.values():
+            cleaned = df.withColumn("__clean", clean_text(F.col(text), self.emoticons))
+            base_mode = {v: k for k, v in ON_RAW_TEXT.items()}[self.mode]
+            terms = text_terms(F.col("__clean"), base_mode)
+            return with_hashed_tf(cleaned, terms, self.n, output).drop("__clean")
         return with_hashed_tf(df, text_terms(F.col(text), self.mode, self.emoticons), self.n, output)
 
     def to_dict(self) -> dict:
