@@ -109,9 +109,10 @@ def run(argv: list[str] | None = None) -> None:
         pseudo.model.save(f"{out}/model")
         pseudo.release()
     elif args.job == "cluster-words":
-        model, rows = jobs.cluster_words(spread(_parquet(spark, args.labelled), "id"))
-        rows.write.mode("error").parquet(f"{out}/rows")
-        model.save(f"{out}/model")
+        fit = jobs.cluster_words(spread(_parquet(spark, args.labelled), "id"))
+        fit.rows.select("id", "label", "cluster").write.mode("error").parquet(f"{out}/rows")
+        fit.model.save(f"{out}/model")
+        fit.release()
     elif args.job == "classify":
         lab = spread(_parquet(spark, args.labelled), "id")
         D.validate_labelled(lab).write.mode("error").parquet(f"{out}/rejected")

@@ -262,24 +262,44 @@ class ClusterModel:
                    list(s.get("numbering", [])))
 
 
+def first_keys(assigned: DataFrame, group: str, order: list[str]) -> dict[int, tuple]:
+    """The smallest ``order`` key (compared column by column) of each group.
+
+    One hash aggregate per key column over the rows that tie on the columns
+    before it; each returns one row per group, so only k rows reach the driver
+    and no sort of the input is needed (a ``min`` over a struct would force a
+    sort-based aggregate).
+    """
+    prefix: dict[int, tuple] = {}
+    rows = assigned.select(group, *order)
+    for i, name in enumerate(order):
+        candidates = rows
+        if i:
+            tie = None
+            for g, values in prefix.items():
+                cond = F.col(group) == F.lit(g)
+                for col_name, v in zip(order[:i], values):
+                    cond = cond & (F.col(col_name) == F.lit(v))
+                tie = cond if tie is None else tie | cond
+            candidates = rows.where(tie)
+        mins = candidates.groupBy(group).agg(F.min(name).alias("m")).collect()
+        prefix = {r[group]: prefix.get(r[group], ()) + (r["m"],) for r in mins}
+    return prefix
+
+
 def cluster_numbering(assigned: DataFrame, raw: str, order: list[str], k: int) -> list[int]:
     """Public ids for raw cluster ids: clusters ordered by their smallest ``order`` key.
 
-    One aggregate with at most k groups; only k rows reach the driver.
+    Clusters without rows get the ids after those with rows.
     """
-    firsts = (
-        assigned.groupBy(raw)
-        .agg(F.min(F.struct(*order)).alias("first"))
-        .orderBy("first")
-        .collect()
-    )
-    present = [r[raw] for r in firsts]
+    firsts = first_keys(assigned, raw, order)
+    present = sorted(firsts, key=lambda g: firsts[g])
     numbering = [0] * k
-    next_id = len(present)
     for public, raw_id in enumerate(present):
         numbering[raw_id] = public
+    next_id = len(present)
     for raw_id in range(k):
-        if raw_id not in present:
+        if raw_id not in firsts:
             numbering[raw_id] = next_id
             next_id += 1
     return numbering

@@ -115,16 +115,15 @@ def cluster_words(
     tol: float = 1e-4,
     text: str = "tweets",
     label: str = "label",
-) -> tuple[ClusterModel, DataFrame]:
+) -> ClusterFit:
     """Cluster labelled posts by hashed counts of their words split on spaces.
 
     No cleaning, so case and punctuation matter; labels are carried, not used.
-    Returns the model and ``id, label, cluster``.
+    The fit's ``rows`` are ``id, label, tweets, cluster``; ``release`` it when done.
     """
     rows = valid_rows(labelled, text).select("id", F.col(label).alias("label"), text)
-    fit = fit_clusters(rows, FeatureSpec(n=n, mode="raw"), order=["id"], text=text,
-                       k=k, max_iter=max_iter, tol=tol, seed=seed)
-    return fit.model, fit.rows.select("id", "label", "cluster")
+    return fit_clusters(rows, FeatureSpec(n=n, mode="raw"), order=["id"], text=text,
+                        k=k, max_iter=max_iter, tol=tol, seed=seed)
 
 
 def fit_sentiment(

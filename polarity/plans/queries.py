@@ -23,7 +23,7 @@ from polarity.operators.ranking import top_k_per_group
 from polarity.plans import jobs
 from polarity.sources import feed as feed_source
 from polarity.sources.files import read_json, read_libsvm, write_json, write_libsvm
-from polarity.sources.tables import FEED, LABELLED, RAW, new_output_dir, read_table, spread
+from polarity.sources.tables import FEED, LABELLED, RAW, materialize, new_output_dir, read_table, spread
 
 RAW_KEYS = jobs.RAW_KEYS
 PSEUDO_LABEL_SCHEMA = "tweet_id bigint, fetched_at timestamp, tweets string, label bigint"
@@ -224,12 +224,18 @@ def split_sizes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def random_split(spark: SparkSession, base: str) -> DataFrame:
-    """Side sizes of an unkeyed 70/30 random split with seed 11."""
-    usable = D.usable_labelled(_labelled(spark, base)).select("id")
-    train, test = D.random_split(usable, [0.7, 0.3], seed=11)
-    sizes = [train.agg(F.count(F.lit(1)).alias("n")).select(F.lit("train").alias("side"), "n"),
-             test.agg(F.count(F.lit(1)).alias("n")).select(F.lit("test").alias("side"), "n")]
-    return sizes[0].unionByName(sizes[1])
+    """Side sizes of an unkeyed 70/30 random split with seed 11, in one pass.
+
+    Each row draws ``rand(11)`` once and goes to ``train`` below 0.7; like
+    ``randomSplit`` the draw depends on partitioning, but the table is read
+    once instead of once per side.
+    """
+    usable = D.usable_labelled(_labelled(spark, base)).select(F.rand(11).alias("u"))
+    counts = usable.agg(F.count_if(F.col("u") < 0.7).alias("train"), F.count_if(F.col("u") >= 0.7).alias("test"))
+    return counts.select(F.explode(F.array(
+        F.struct(F.lit("train").alias("side"), F.col("train").cast("bigint").alias("n")),
+        F.struct(F.lit("test").alias("side"), F.col("test").cast("bigint").alias("n")),
+    )).alias("s")).select("s.side", "s.n")
 
 
 def libsvm_roundtrip(spark: SparkSession, base: str, n: int = 10000) -> DataFrame:
@@ -308,7 +314,11 @@ def metrics_summary(spark, base):
 # ---------------------------------------------------------------- clustering
 
 def _pseudo(spark: SparkSession, base: str) -> jobs.PseudoLabels:
-    return jobs.pseudo_label(spread(_raw(spark, base), "tweet_id"))
+    """Pseudo-label the raw posts and keep the labelled rows as a table of their own."""
+    pseudo = jobs.pseudo_label(spread(_raw(spark, base), "tweet_id"))
+    rows = materialize(pseudo.rows, "pseudo-label-rows")
+    pseudo.release()
+    return jobs.PseudoLabels(pseudo.model, rows)
 
 
 def pseudo_label(spark: SparkSession, base: str) -> DataFrame:
@@ -363,7 +373,9 @@ def kmeans_pmml_export(spark: SparkSession, base: str) -> DataFrame:
 
 def cluster_words(spark: SparkSession, base: str) -> DataFrame:
     """Labelled posts grouped into three clusters by their raw hashed words."""
-    _, rows = jobs.cluster_words(spread(_labelled(spark, base), "id"))
+    fit = jobs.cluster_words(spread(_labelled(spark, base), "id"))
+    rows = materialize(fit.rows.select("id", "label", "cluster"), "cluster-words")
+    fit.release()
     return rows
 
 

@@ -67,3 +67,14 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     base = work_dir(spark)
     return f"{base}/polarity/{name}-{uuid.uuid4().hex[:12]}"
 
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh work folder and read it back.
+
+    The result no longer depends on caches or on the lineage that produced it,
+    so a lost executor costs a re-read, not a re-fit.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
