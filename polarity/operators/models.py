@@ -103,9 +103,13 @@ def class_label(c: Column, classes: int = 3) -> Column:
 
 
 # Rows per task for iterative fits.  Each L-BFGS or k-means round is one pass in
-# which every task returns a full gradient or set of centre sums, so tiny
-# partitions make the rounds cost more in task overhead than in arithmetic.
+# which every task returns a full gradient (classes x features doubles) or the
+# centre sums (k x features), so tiny partitions make the rounds cost more in
+# task overhead than in arithmetic.  The logistic gradient is five times wider
+# than the k-means sums here, and a k-means row costs more per round, so
+# k-means keeps more, smaller tasks.
 ROWS_PER_TASK = 100_000
+ROWS_PER_TASK_KMEANS = 25_000
 
 
 def iteration_input(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> tuple[DataFrame, DataFrame]:
@@ -335,7 +339,7 @@ def fit_clusters(
     numbering pass and the caller's output clean and hash each text once;
     ``release`` the result when done.
     """
-    kept, fit_input = iteration_input(spec.featurize(df, text, "__features"))
+    kept, fit_input = iteration_input(spec.featurize(df, text, "__features"), ROWS_PER_TASK_KMEANS)
     kmeans = fit_kmeans(fit_input, k=k, max_iter=max_iter, tol=tol, seed=seed, features="__features")
     model = ClusterModel(kmeans, spec)
     raw_model = kmeans.copy()
