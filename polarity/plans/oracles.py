@@ -73,6 +73,49 @@ def clean_sql(x: str) -> str:
     return f"CASE WHEN {x} IS NULL THEN NULL ELSE {join_sql(keep_words_sql(tokenize_sql(t)))} END"
 
 
+M32 = "4294967296"
+
+
+def _let(value: str, name: str, body: str) -> str:
+    """Bind ``value`` to ``name`` inside ``body`` (DuckDB has no LET in expressions)."""
+    return f"list_transform([{value}], lambda {name}: {body})[1]"
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"((({x} << {r}) | ({x} >> {32 - r})) % {M32})"
+
+
+def _byte(hexed: str, j: str) -> str:
+    return f"('0x' || substr({hexed}, 2 * ({j}) + 1, 2))::BIGINT::UBIGINT"
+
+
+def bucket_sql(term: str, n: int) -> str:
+    """Spark's ``pmod(hash(term), n)``: Murmur3 x86 32-bit with seed 42 over the
+    UTF-8 bytes, full 4-byte little-endian blocks first, then each remaining
+    byte (sign-extended) as a block of its own."""
+    hexed = f"hex(encode({term}))"
+    size = f"octet_length(encode({term}))"
+    full = (f"[({_byte(hexed, '4 * i')} | ({_byte(hexed, '4 * i + 1')} << 8) | "
+            f"({_byte(hexed, '4 * i + 2')} << 16) | ({_byte(hexed, '4 * i + 3')} << 24)) "
+            f"FOR i IN range(0, {size} // 4)]")
+    tail = (f"[CASE WHEN {_byte(hexed, 'j')} >= 128 THEN {_byte(hexed, 'j')} + 4294967040 "
+            f"ELSE {_byte(hexed, 'j')} END FOR j IN range({size} // 4 * 4, {size})]")
+    mixed_k = _let("(k * 3432918353) % " + M32, "a", f"({_rotl('a', 15)} * 461845907) % {M32}")
+    step = _let(f"xor(h, {mixed_k})", "x", f"({_rotl('x', 13)} * 5 + 3864292196) % {M32}")
+    folded = f"list_reduce(list_concat({full}, {tail}), lambda h, k: {step}, 42::UBIGINT)"
+    f1 = _let(f"xor({folded}, {size}::UBIGINT)", "f1", "xor(f1, f1 >> 16)")
+    f2 = _let(f"({f1} * 2246822507) % {M32}", "f2", "xor(f2, f2 >> 13)")
+    f3 = _let(f"({f2} * 3266489909) % {M32}", "f3", "xor(f3, f3 >> 16)")
+    signed = _let(f3, "u", "CASE WHEN u >= 2147483648 THEN u::BIGINT - 4294967296 ELSE u::BIGINT END")
+    return f"((({signed}) % {n}) + {n}) % {n}"
+
+
+def trigrams_sql(x: str) -> str:
+    return (f"CASE WHEN length({x}) = 0 THEN []::VARCHAR[] "
+            f"WHEN length({x}) < 3 THEN [{x}] "
+            f"ELSE [substr({x}, i, 3) FOR i IN range(1, length({x}) - 1)] END")
+
+
 def _raw_step(expr: str) -> str:
     return f"SELECT tweet_id, fetched_at, {expr} AS tweets FROM tweets_raw"
 
@@ -176,7 +219,29 @@ WEIGHTED_RECALL_SQL = SUMMARY + "SELECT weighted_recall AS value FROM t"
 WEIGHTED_F1_SQL = SUMMARY + "SELECT weighted_f1 AS value FROM t"
 WEIGHTED_FPR_SQL = SUMMARY + "SELECT weighted_fpr AS value FROM t"
 
+CLEANED_ROWS = (f"SELECT tweet_id, fetched_at, {clean_sql('tweets')} AS c FROM tweets_raw "
+                "WHERE tweets IS NOT NULL")
+CHAR_TRIGRAMS_SQL = (f"WITH cleaned AS MATERIALIZED ({CLEANED_ROWS}) "
+                     f"SELECT tweet_id, fetched_at, {trigrams_sql('c')} AS trigrams FROM cleaned")
+HASHED_WORD_TF_SQL = f"""
+WITH rows AS (SELECT DISTINCT id, tweets FROM tweets_labelled WHERE tweets IS NOT NULL),
+words AS (SELECT id, unnest({tokenize_sql('tweets')}) AS w FROM rows),
+terms AS (SELECT w, {bucket_sql('w', 10000)}::INTEGER AS bucket FROM (SELECT DISTINCT w FROM words))
+SELECT id, bucket, count(*) AS tf FROM words JOIN terms USING (w) GROUP BY id, bucket
+"""
+HASHED_TRIGRAM_TF_SQL = f"""
+WITH rows AS (SELECT DISTINCT tweet_id, fetched_at, tweets FROM tweets_raw WHERE tweets IS NOT NULL),
+cleaned AS MATERIALIZED (SELECT tweet_id, fetched_at, {clean_sql('tweets')} AS c FROM rows),
+grams AS MATERIALIZED (SELECT tweet_id, fetched_at, unnest({trigrams_sql('c')}) AS g FROM cleaned),
+terms AS (SELECT g, {bucket_sql('g', 2000)}::INTEGER AS bucket FROM (SELECT DISTINCT g FROM grams))
+SELECT tweet_id, fetched_at, bucket, count(*) AS tf FROM grams JOIN terms USING (g)
+GROUP BY tweet_id, fetched_at, bucket
+"""
+
 ORACLES: dict[str, str] = {
+    "char_trigrams": CHAR_TRIGRAMS_SQL,
+    "hashed_word_tf": HASHED_WORD_TF_SQL,
+    "hashed_trigram_tf": HASHED_TRIGRAM_TF_SQL,
     "select_text": SELECT_TEXT_SQL,
     "valid_rows": VALID_ROWS_SQL,
     "rejected_rows": REJECTED_ROWS_SQL,
