@@ -238,7 +238,51 @@ SELECT tweet_id, fetched_at, bucket, count(*) AS tf FROM grams JOIN terms USING
 GROUP BY tweet_id, fetched_at, bucket
 """
 
+# Feed messages: the value as text, parsed only when it is valid JSON.  DuckDB
+# reads integers as UBIGINT (BIGINT when negative); ids beyond 64 bits fail the cast.
+FEED = """
+SELECT topic, "partition", "offset", "timestamp" AS broker_time, value, s,
+       CASE WHEN json_valid(s) THEN s::JSON END AS j
+FROM (SELECT *, try(decode(value)) AS s FROM media_feed)
+"""
+
+
+def _json_int(j: str, path: str) -> str:
+    return f"CASE WHEN json_type({j}, '{path}') IN ('UBIGINT', 'BIGINT') THEN try_cast(json_extract_string({j}, '{path}') AS BIGINT) END"
+
+
+def _json_text(j: str, path: str) -> str:
+    return f"CASE WHEN json_type({j}, '{path}') = 'VARCHAR' THEN json_extract_string({j}, '{path}') END"
+
+
+FEED_ID = (f"CASE WHEN json_type(j, '$.id') IN ('UBIGINT', 'BIGINT') THEN {_json_int('j', '$.id')} "
+           "WHEN json_type(j, '$.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.id'), '-?[0-9]+') "
+           "THEN try_cast(json_extract_string(j, '$.id') AS BIGINT) END")
+FEED_REASON = ("CASE WHEN value IS NULL THEN 'null_value' "
+               "WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'malformed' "
+               f"WHEN ({FEED_ID}) IS NULL THEN 'bad_id' END")
+INGEST_FEED_SQL = f"""
+SELECT topic, "partition", "offset", {FEED_ID} AS tweet_id,
+       CASE WHEN json_type(j, '$.created_at') = 'VARCHAR'
+            THEN try_cast(json_extract_string(j, '$.created_at') AS TIMESTAMPTZ)
+            WHEN json_type(j, '$.created_at') IN ('UBIGINT', 'BIGINT')
+            THEN make_timestamp(try_cast(json_extract_string(j, '$.created_at') AS BIGINT) * 1000) END
+         AS created_at,
+       {_json_int('j', '$.user.id')} AS user_id, {_json_text('j', '$.user.screen_name')} AS screen_name,
+       {_json_text('j', '$.lang')} AS lang, {_json_text('j', '$.tweets')} AS tweets,
+       {_json_text('j', '$.source')} AS source, {_json_int('j', '$.retweet_count')} AS retweet_count,
+       broker_time
+FROM ({FEED}) WHERE ({FEED_REASON}) IS NULL
+"""
+# raw is the value as text; the statement assumes valid UTF-8 (the query replaces bad bytes).
+QUARANTINE_FEED_SQL = f"""
+SELECT topic, "partition", "offset", {FEED_REASON} AS reason, s AS raw
+FROM ({FEED}) WHERE ({FEED_REASON}) IS NOT NULL
+"""
+
 ORACLES: dict[str, str] = {
+    "ingest_feed": INGEST_FEED_SQL,
+    "quarantine_feed": QUARANTINE_FEED_SQL,
     "char_trigrams": CHAR_TRIGRAMS_SQL,
     "hashed_word_tf": HASHED_WORD_TF_SQL,
     "hashed_trigram_tf": HASHED_TRIGRAM_TF_SQL,
