@@ -116,6 +116,31 @@ def trigrams_sql(x: str) -> str:
             f"ELSE [substr({x}, i, 3) FOR i IN range(1, length({x}) - 1)] END")
 
 
+# Emoticons.  The look-arounds of the positive pattern (no word character
+# before "x", none after "d") become groups that are matched and put back; a
+# second pass finds forms whose neighbour the first pass consumed.
+W = r"[^\p{L}\p{Nd}_]"
+POSITIVE_RE2 = (rf":{WS}?\)|:-\)|\({WS}?:|\(-:|:'\)"
+                rf"|(?::{WS}?|:-|;-?|(^|{W})x-?)d({W}|$)"
+                r"|<3|:\*|;-?\)|\(-?;")
+NEGATIVE_RE2 = rf":{WS}?\(|:-\(|\){WS}?:|\)-:|:[,'\"]\("
+
+
+def positive_sql(x: str) -> str:
+    once = f"regexp_replace({x}, {_re(POSITIVE_RE2)}, '\\1 EMO_POS \\2', 'g')"
+    return f"regexp_replace({once}, {_re(POSITIVE_RE2)}, '\\1 EMO_POS \\2', 'g')"
+
+
+def negative_sql(x: str) -> str:
+    return f"regexp_replace({x}, {_re(NEGATIVE_RE2)}, ' EMO_NEG ', 'g')"
+
+
+def clean_emoticons_sql(x: str) -> str:
+    t = negative_sql(positive_sql(links_sql(mentions_sql(lower_sql(x)))))
+    t = punct_sql(squeeze_sql(dots_sql(retweet_sql(hashtags_sql(t)))))
+    return f"CASE WHEN {x} IS NULL THEN NULL ELSE {join_sql(keep_words_sql(tokenize_sql(t)))} END"
+
+
 def _raw_step(expr: str) -> str:
     return f"SELECT tweet_id, fetched_at, {expr} AS tweets FROM tweets_raw"
 
@@ -280,7 +305,27 @@ SELECT topic, "partition", "offset", {FEED_REASON} AS reason, s AS raw
 FROM ({FEED}) WHERE ({FEED_REASON}) IS NOT NULL
 """
 
+TAG_POSITIVE_EMOTICONS_SQL = _raw_step(positive_sql("tweets"))
+TAG_NEGATIVE_EMOTICONS_SQL = _raw_step(negative_sql("tweets"))
+CLEAN_TEXT_EMOTICONS_SQL = _raw_step(clean_emoticons_sql("tweets"))
+CLEANING_MARKER_COUNTS_SQL = f"""
+WITH c AS MATERIALIZED (
+  SELECT {clean_sql('tweets')} AS plain, {clean_emoticons_sql('tweets')} AS emo
+  FROM tweets_raw WHERE tweets IS NOT NULL)
+SELECT count(*) AS n_rows,
+       count(*) FILTER (WHERE plain = '') AS n_empty,
+       count(*) FILTER (WHERE contains(plain, 'USER_MENTION')) AS n_mention,
+       count(*) FILTER (WHERE contains(plain, 'LINK')) AS n_link,
+       count(*) FILTER (WHERE contains(emo, 'EMO_POS')) AS n_emo_pos,
+       count(*) FILTER (WHERE contains(emo, 'EMO_NEG')) AS n_emo_neg
+FROM c
+"""
+
 ORACLES: dict[str, str] = {
+    "tag_positive_emoticons": TAG_POSITIVE_EMOTICONS_SQL,
+    "tag_negative_emoticons": TAG_NEGATIVE_EMOTICONS_SQL,
+    "clean_text_emoticons": CLEAN_TEXT_EMOTICONS_SQL,
+    "cleaning_marker_counts": CLEANING_MARKER_COUNTS_SQL,
     "ingest_feed": INGEST_FEED_SQL,
     "quarantine_feed": QUARANTINE_FEED_SQL,
     "char_trigrams": CHAR_TRIGRAMS_SQL,

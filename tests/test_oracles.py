@@ -20,7 +20,8 @@ def test_query_matches_sql(spark, medium, name):
 
 @pytest.mark.parametrize("name", ["clean_text", "drop_retweet_marker", "validate_labelled",
                                   "metrics_summary", "tokenize_words", "squeeze_whitespace",
-                                  "ingest_feed", "quarantine_feed", "hashed_word_tf", "char_trigrams"])
+                                  "ingest_feed", "quarantine_feed", "hashed_word_tf", "char_trigrams",
+                                  "tag_positive_emoticons", "clean_text_emoticons", "cleaning_marker_counts"])
 def test_query_matches_sql_on_odd_rows(spark, name):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
