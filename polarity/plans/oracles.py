@@ -321,7 +321,17 @@ SELECT count(*) AS n_rows,
 FROM c
 """
 
+CLASS_WORD_FREQUENCIES_SQL = f"""
+WITH rows AS (SELECT DISTINCT id, label, tweets FROM tweets_labelled WHERE label {GOOD} AND tweets IS NOT NULL),
+words AS (SELECT label, unnest({tokenize_sql('tweets')}) AS word FROM rows),
+counts AS (SELECT label, word, count(*) AS n FROM words WHERE word <> '' GROUP BY label, word),
+ranked AS (SELECT label, (row_number() OVER (PARTITION BY label ORDER BY n DESC, word))::INTEGER AS rank, word, n
+           FROM counts)
+SELECT label, rank, word, n FROM ranked WHERE rank <= 20
+"""
+
 ORACLES: dict[str, str] = {
+    "class_word_frequencies": CLASS_WORD_FREQUENCIES_SQL,
     "tag_positive_emoticons": TAG_POSITIVE_EMOTICONS_SQL,
     "tag_negative_emoticons": TAG_NEGATIVE_EMOTICONS_SQL,
     "clean_text_emoticons": CLEAN_TEXT_EMOTICONS_SQL,
