@@ -103,26 +103,26 @@ def run(argv: list[str] | None = None) -> None:
     out = args.output.rstrip("/")
 
     if args.job == "pseudo-label":
-        pseudo = jobs.pseudo_label(spread(_parquet(spark, args.raw), "tweet_id"))
+        pseudo = jobs.pseudo_label(spread(_parquet(spark, args.raw)))
         D.row_counts(_parquet(spark, args.raw)).coalesce(1).write.mode("error").json(f"{out}/row_counts")
         write_json(pseudo.rows, f"{out}/pseudo_labels", files=args.files)
         pseudo.model.save(f"{out}/model")
         pseudo.release()
     elif args.job == "cluster-words":
-        fit = jobs.cluster_words(spread(_parquet(spark, args.labelled), "id"))
+        fit = jobs.cluster_words(spread(_parquet(spark, args.labelled)))
         fit.rows.select("id", "label", "cluster").write.mode("error").parquet(f"{out}/rows")
         fit.model.save(f"{out}/model")
         fit.release()
     elif args.job == "classify":
-        lab = spread(_parquet(spark, args.labelled), "id")
+        lab = spread(_parquet(spark, args.labelled))
         D.validate_labelled(lab).write.mode("error").parquet(f"{out}/rejected")
         report = jobs.classify_holdout(lab, label=args.label, n=args.features, train_weight=args.train_weight)
         _write_report(report, out)
     elif args.job == "cluster-then-classify":
-        _write_report(jobs.cluster_then_classify(spread(_parquet(spark, args.raw), "tweet_id")), out)
+        _write_report(jobs.cluster_then_classify(spread(_parquet(spark, args.raw))), out)
     elif args.job == "cross-evaluate":
         pseudo_rows = read_json(spark, args.pseudo, PSEUDO_LABEL_SCHEMA)
-        report = jobs.cross_evaluate(spread(_parquet(spark, args.labelled), "id"), pseudo_rows, label=args.label)
+        report = jobs.cross_evaluate(spread(_parquet(spark, args.labelled)), pseudo_rows, label=args.label)
         _write_report(report, out)
     elif args.job == "validate-labelled":
         D.validate_labelled(_parquet(spark, args.labelled)).write.mode("error").parquet(f"{out}/rejected")
@@ -136,7 +136,7 @@ def run(argv: list[str] | None = None) -> None:
         model = SentimentModel.load(spark, args.model)
         if model.spec.mode == "raw":
             model = model.on_raw_text()
-        raw = D.valid_rows(spread(_parquet(spark, args.raw), "tweet_id"))
+        raw = D.valid_rows(spread(_parquet(spark, args.raw)))
         model.predict(raw.select(*jobs.RAW_KEYS, "tweets")).select(*jobs.RAW_KEYS, "prediction") \
             .write.mode("error").parquet(f"{out}/predictions")
     elif args.job == "stream-ingest":

@@ -65,19 +65,14 @@ def hashed_tf_long(
 ) -> DataFrame:
     """One row per (key, bucket) a term of the row falls in, with its count ``tf``.
 
-    Rows equal in ``keys`` are copies, so each key counts once.  The plan has a
-    single shuffle: rows are hash-partitioned by ``keys``; the copy removal and
-    the per-bucket count both group by a superset of ``keys`` and reuse that
-    partitioning, and the count is already complete in the map-side partial
-    aggregate because all terms of a row live in one partition.
+    Rows equal in ``keys`` are copies, so each key counts once.  Copies are
+    removed first with a distinct whose map-side partial aggregate collapses
+    them before the shuffle, so even a key with a third of all rows moves as
+    one row per task.  The per-bucket count is then combined map-side too, and
+    only (key, bucket, count) rows are shuffled a second time.
     """
     keys = list(keys)
-    rows = (
-        df.where(F.col(text).isNotNull())
-        .select(*keys, text)
-        .repartition(*keys)
-        .distinct()
-    )
+    rows = df.where(F.col(text).isNotNull()).select(*keys, text).distinct()
     exploded = rows.select(*keys, F.explode(terms_fn(F.col(text))).alias("__term"))
     return (
         exploded.groupBy(*keys, bucket(F.col("__term"), n).cast("int").alias("bucket"))

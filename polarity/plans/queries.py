@@ -38,7 +38,7 @@ def _labelled(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _raw_step(spark: SparkSession, base: str, step, heavy: bool = False) -> DataFrame:
-    raw = spread(_raw(spark, base), "tweet_id") if heavy else _raw(spark, base)
+    raw = spread(_raw(spark, base)) if heavy else _raw(spark, base)
     return raw.select(*RAW_KEYS, step(F.col("tweets")).alias("tweets"))
 
 
@@ -116,13 +116,13 @@ def clean_text_emoticons(spark: SparkSession, base: str) -> DataFrame:
 
 def char_trigrams(spark: SparkSession, base: str) -> DataFrame:
     """Character trigrams of each cleaned raw post with a text."""
-    raw = D.valid_rows(spread(_raw(spark, base), "tweet_id"))
+    raw = D.valid_rows(spread(_raw(spark, base)))
     return raw.select(*RAW_KEYS, trigram_terms(F.col("tweets")).alias("trigrams"))
 
 
 def cleaning_marker_counts(spark: SparkSession, base: str) -> DataFrame:
     """One pass profiling the cleaner: empties, mentions, links and emoticon markers."""
-    raw = spread(D.valid_rows(_raw(spark, base)).select("tweet_id", "tweets"), "tweet_id")
+    raw = spread(D.valid_rows(_raw(spark, base)).select("tweets"))
     plain = T.clean_text(F.col("tweets"))
     emo = T.clean_text(F.col("tweets"), emoticons=True)
     cleaned = raw.select(plain.alias("plain"), emo.alias("emo"))
@@ -315,7 +315,7 @@ def metrics_summary(spark, base):
 
 def _pseudo(spark: SparkSession, base: str) -> jobs.PseudoLabels:
     """Pseudo-label the raw posts and keep the labelled rows as a table of their own."""
-    pseudo = jobs.pseudo_label(spread(_raw(spark, base), "tweet_id"))
+    pseudo = jobs.pseudo_label(spread(_raw(spark, base)))
     rows = materialize(pseudo.rows, "pseudo-label-rows")
     pseudo.release()
     return jobs.PseudoLabels(pseudo.model, rows)
@@ -373,7 +373,7 @@ def kmeans_pmml_export(spark: SparkSession, base: str) -> DataFrame:
 
 def cluster_words(spark: SparkSession, base: str) -> DataFrame:
     """Labelled posts grouped into three clusters by their raw hashed words."""
-    fit = jobs.cluster_words(spread(_labelled(spark, base), "id"))
+    fit = jobs.cluster_words(spread(_labelled(spark, base)))
     rows = materialize(fit.rows.select("id", "label", "cluster"), "cluster-words")
     fit.release()
     return rows
@@ -388,7 +388,7 @@ def cluster_label_contingency(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- classification
 
 def _primary(spark: SparkSession, base: str, label: str = "label") -> jobs.Report:
-    return jobs.classify_holdout(spread(_labelled(spark, base), "id"), label=label)
+    return jobs.classify_holdout(spread(_labelled(spark, base)), label=label)
 
 
 def classify_primary(spark: SparkSession, base: str) -> DataFrame:
@@ -408,7 +408,7 @@ def fit_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 def predict_labelled(spark: SparkSession, base: str) -> DataFrame:
     """Every usable labelled post scored by the hold-out model, with its side."""
-    lab = spread(_labelled(spark, base), "id")
+    lab = spread(_labelled(spark, base))
     model = _primary(spark, base).model
     usable = D.usable_labelled(lab).select("id", "label", "tweets")
     scored = model.predict(usable)
@@ -421,7 +421,7 @@ def predict_labelled(spark: SparkSession, base: str) -> DataFrame:
 def score_tweets(spark: SparkSession, base: str) -> DataFrame:
     """Every raw post with a text scored by the hold-out model; written as a table."""
     model = _primary(spark, base).model.on_raw_text()
-    raw = D.valid_rows(spread(_raw(spark, base), "tweet_id")).select(*RAW_KEYS, "tweets")
+    raw = D.valid_rows(spread(_raw(spark, base))).select(*RAW_KEYS, "tweets")
     path = new_output_dir(spark, "tweet-scores")
     model.predict(raw).select(*RAW_KEYS, "prediction").write.mode("error").parquet(path)
     return spark.read.parquet(path)
@@ -437,7 +437,7 @@ def write_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Predictions of the hold-out model before saving and after reloading it."""
-    lab = spread(_labelled(spark, base), "id")
+    lab = spread(_labelled(spark, base))
     model = _primary(spark, base).model
     path = new_output_dir(spark, "sentiment-model")
     model.save(path)
@@ -458,7 +458,7 @@ def _cross(spark: SparkSession, base: str, label: str) -> jobs.Report:
     path = new_output_dir(spark, "pseudo-labels")
     write_json(pseudo.rows, path, files=2)
     test = read_json(spark, path, PSEUDO_LABEL_SCHEMA)
-    return jobs.cross_evaluate(spread(_labelled(spark, base), "id"), test, label=label)
+    return jobs.cross_evaluate(spread(_labelled(spark, base)), test, label=label)
 
 
 def cross_evaluate(spark: SparkSession, base: str) -> DataFrame:
@@ -498,7 +498,7 @@ def class_word_frequencies(spark: SparkSession, base: str, k: int = 20) -> DataF
     tokens.  The counts are combined map-side and ranked in salted sub-groups,
     so a class holding most of the vocabulary is never ranked in one task.
     """
-    usable = D.usable_labelled(_labelled(spark, base)).select("id", "label", "tweets").dropDuplicates(["id"])
+    usable = D.usable_labelled(_labelled(spark, base)).select("id", "label", "tweets").distinct()
     words = usable.select("label", F.explode(T.tokenize(F.col("tweets"))).alias("word")).where("word <> ''")
     counts = words.groupBy("label", "word").agg(F.count(F.lit(1)).alias("n"))
     return top_k_per_group(counts, ["label"], "word", "n", k)

@@ -27,21 +27,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a coarsely split scan over the cluster's cores before heavy per-row work.
 
     A Parquet file with few row groups is read by few tasks, which would leave
     most cores idle while texts are cleaned and hashed.  When the scan has fewer
-    partitions than the default parallelism, rows are hash-partitioned by
-    ``keys`` (round-robin without keys); otherwise, the normal case for large
-    tables, the plan is left alone, so no shuffle is added at scale.  Row keys
-    are near unique, so hashing them spreads evenly and needs no sort.
+    partitions than the default parallelism, rows are dealt round-robin, which
+    stays even however many copies of one key there are; otherwise, the normal
+    case for large tables, the plan is left alone, so no shuffle is added at
+    scale.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
+    return df.repartition(target)
 
 
 def work_dir(spark: SparkSession) -> str:
