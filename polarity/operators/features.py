@@ -65,14 +65,15 @@ def hashed_tf_long(
 ) -> DataFrame:
     """One row per (key, bucket) a term of the row falls in, with its count ``tf``.
 
-    Rows equal in ``keys`` are copies, so each key counts once.  Copies are
-    removed first with a distinct whose map-side partial aggregate collapses
-    them before the shuffle, so even a key with a third of all rows moves as
-    one row per task.  The per-bucket count is then combined map-side too, and
-    only (key, bucket, count) rows are shuffled a second time.
+    Rows equal in ``keys`` are copies, so each key counts once.  The plan has
+    one shuffle: ``dropDuplicates(keys)`` keeps the first copy map-side before
+    rows are hash-partitioned by ``keys`` (so even a key with a third of all
+    rows moves as one row per task), and the per-bucket count groups by a
+    superset of ``keys``, so it reuses that partitioning; all terms of a row
+    are counted in the task that holds it.
     """
     keys = list(keys)
-    rows = df.where(F.col(text).isNotNull()).select(*keys, text).distinct()
+    rows = df.where(F.col(text).isNotNull()).select(*keys, text).dropDuplicates(keys)
     exploded = rows.select(*keys, F.explode(terms_fn(F.col(text))).alias("__term"))
     return (
         exploded.groupBy(*keys, bucket(F.col("__term"), n).cast("int").alias("bucket"))

@@ -85,11 +85,11 @@ def test_vector_equals_long_form(spark, small):
     assert from_vec == long_form
 
 
-def test_long_form_plan_combines_before_each_shuffle(spark, small):
+def test_long_form_plan_has_one_shuffle_after_map_side_dedupe(spark, small):
     df = queries.hashed_trigram_tf(spark, small)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 2
-    assert "partial_count" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_first" in plan
 
 
 def test_keyed_split_laws(spark, medium):
