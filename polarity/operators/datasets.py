@@ -70,6 +70,15 @@ def row_counts(df: DataFrame, text: str = "tweets") -> DataFrame:
     )
 
 
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] = ("id",)) -> DataFrame:
+    """The first ``n`` rows by ``order_by``, for a quick look.
+
+    Spark plans this as a top-n per task and a merge of those few rows, so the
+    table is neither sorted nor collected whole.
+    """
+    return df.orderBy(*order_by).limit(n)
+
+
 def good_label(c: Column) -> Column:
     """True when a label is one of the three classes (never null)."""
     return c.isNotNull() & c.isin(*CLASSES)

@@ -143,7 +143,7 @@ def preview_rows(spark: SparkSession, base: str) -> DataFrame:
     or collected whole, and only the five survivors are cleaned.
     """
     raw = D.valid_rows(_raw(spark, base)).select(*RAW_KEYS, "tweets")
-    first = raw.orderBy(*RAW_KEYS).limit(5)
+    first = D.preview(raw, 5, RAW_KEYS)
     return first.select(*RAW_KEYS, T.clean_text(F.col("tweets")).alias("tweets"))
 
 
