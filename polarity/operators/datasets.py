@@ -93,8 +93,7 @@ def label_problem(df: DataFrame, text: str = "tweets",
     """
     expr = F.when(F.col(text).isNull(), F.lit("null_text"))
     for name in labels:
-        reason = "bad_label" if name == "label" else f"bad_{name}"
-        expr = expr.when(~good_label(F.col(name)), F.lit(reason))
+        expr = expr.when(~good_label(F.col(name)), F.lit(f"bad_{name}"))
     return expr
 
 

@@ -155,3 +155,20 @@ def test_infer_feed_schema(spark, medium):
     assert types["user"] == "struct<id:bigint,screen_name:string>"
     assert types["id"] == "string"
     assert types["retweet_count"] == "bigint"
+
+
+def test_select_labelled_by_position_skips_corrupt_column(spark, scratch):
+    # Made-up JSON Lines with one malformed line, which adds _corrupt_record in front.
+    path = f"{scratch}/labelled.json"
+    with open(path, "w") as f:
+        f.write('{"label": 2, "label_lexical": 1, "tweets": "nice day"}\n')
+        f.write('{"label": 0, "label_lexical": 0, "tweets": "bad day"}\n')
+        f.write('{"label": 1, "label_lexical": \n')
+    from polarity.operators import datasets as D
+
+    df = read_json(spark, path)
+    assert df.columns[0] == "_corrupt_record"
+    by_position = D.select_labelled(df, label=1, text=2, keys=()).where("tweets IS NOT NULL")
+    by_name = D.select_labelled(df, label="label_lexical", text="tweets", keys=()).where("tweets IS NOT NULL")
+    assert sorted(map(tuple, by_position.collect())) == sorted(map(tuple, by_name.collect())) == \
+        [(0, "bad day"), (1, "nice day")]
