@@ -82,6 +82,11 @@ def clean_posts(raw: DataFrame, text: str = "tweets", emoticons: bool = False,
     return valid_rows(raw, text).select(*keys, clean_text(F.col(text), emoticons).alias("tweets"))
 
 
+def as_pseudo_labels(assigned: DataFrame, keys: list[str] = RAW_KEYS) -> DataFrame:
+    """Name the output of a clustering: ``keys..., tweets, label`` with the cluster id as label."""
+    return assigned.select(*keys, "tweets", F.col("cluster").alias("label"))
+
+
 def pseudo_label(
     raw: DataFrame,
     k: int = 3,
@@ -101,7 +106,7 @@ def pseudo_label(
     cleaned = clean_posts(raw, text, emoticons, keys)
     fit = fit_clusters(cleaned, FeatureSpec(n=n, mode="chars"), order=list(keys),
                        text="tweets", k=k, max_iter=max_iter, tol=tol, seed=seed)
-    rows = fit.rows.select(*keys, "tweets", F.col("cluster").alias("label"))
+    rows = as_pseudo_labels(fit.rows, list(keys))
     # The model was fitted on cleaned texts; the one handed out takes raw posts.
     return PseudoLabels(fit.model.on_raw_text(emoticons), rows, fit)
 

@@ -22,7 +22,14 @@ from polarity.operators.models import FeatureSpec, SentimentModel
 from polarity.operators.ranking import top_k_per_group
 from polarity.plans import jobs
 from polarity.sources import feed as feed_source
-from polarity.sources.files import read_json, read_libsvm, write_json, write_libsvm
+from polarity.sources.files import (
+    PREDICTION_SCHEMA,
+    read_json,
+    read_libsvm,
+    write_json,
+    write_libsvm,
+    write_predictions as export_predictions,
+)
 from polarity.sources.tables import FEED, LABELLED, RAW, materialize, new_output_dir, read_table, spread
 
 RAW_KEYS = jobs.RAW_KEYS
@@ -65,42 +72,52 @@ def row_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lowercase_text(spark: SparkSession, base: str) -> DataFrame:
+    """Raw posts lower-cased, the first cleaning step."""
     return _raw_step(spark, base, T.lowercase)
 
 
 def mask_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """Raw posts with each ``@name`` run replaced by ``USER_MENTION``."""
     return _raw_step(spark, base, T.mask_mentions)
 
 
 def mask_links(spark: SparkSession, base: str) -> DataFrame:
+    """Raw posts with each ``www.``/``http(s)://`` run replaced by ``LINK``."""
     return _raw_step(spark, base, T.mask_links)
 
 
 def unwrap_hashtags(spark: SparkSession, base: str) -> DataFrame:
+    """Raw posts with each ``#tag`` turned into ``'tag'``."""
     return _raw_step(spark, base, T.unwrap_hashtags)
 
 
 def drop_retweet_marker(spark: SparkSession, base: str) -> DataFrame:
+    """Raw posts with each free-standing lower-case ``rt`` deleted."""
     return _raw_step(spark, base, T.drop_retweet_marker)
 
 
 def collapse_dots(spark: SparkSession, base: str) -> DataFrame:
+    """Raw posts with runs of two or more dots turned into one space."""
     return _raw_step(spark, base, T.collapse_dots)
 
 
 def squeeze_whitespace(spark: SparkSession, base: str) -> DataFrame:
+    """Raw posts trimmed, with every white-space run reduced to one space."""
     return _raw_step(spark, base, T.squeeze_whitespace)
 
 
 def strip_punctuation(spark: SparkSession, base: str) -> DataFrame:
+    """Raw posts without characters other than ASCII letters, digits, ``_``, white space, ``.``, ``$``."""
     return _raw_step(spark, base, T.strip_punctuation)
 
 
 def tag_positive_emoticons(spark: SparkSession, base: str) -> DataFrame:
+    """Raw posts with positive emoticons replaced by `` EMO_POS ``."""
     return _raw_step(spark, base, T.tag_positive_emoticons)
 
 
 def tag_negative_emoticons(spark: SparkSession, base: str) -> DataFrame:
+    """Raw posts with negative emoticons replaced by `` EMO_NEG ``."""
     return _raw_step(spark, base, T.tag_negative_emoticons)
 
 
@@ -150,16 +167,19 @@ def preview_rows(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- labelled text
 
 def tokenize_words(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled posts split on single spaces, as the supervised jobs split them."""
     lab = _labelled(spark, base)
     return lab.select("id", T.tokenize(F.col("tweets")).alias("tokens"))
 
 
 def keep_words(spark: SparkSession, base: str) -> DataFrame:
+    """The word-like tokens of each labelled post."""
     lab = _labelled(spark, base)
     return lab.select("id", T.keep_words(T.tokenize(F.col("tweets"))).alias("words"))
 
 
 def join_words(spark: SparkSession, base: str) -> DataFrame:
+    """The word-like tokens of each labelled post joined with single spaces."""
     lab = _labelled(spark, base)
     return lab.select("id", T.join_words(T.keep_words(T.tokenize(F.col("tweets")))).alias("text"))
 
@@ -175,6 +195,7 @@ def remove_stopwords(spark: SparkSession, base: str, language: str = "english")
 
 
 def select_labelled(spark: SparkSession, base: str, label: str = "label") -> DataFrame:
+    """Labelled posts' id, chosen label column (by name) and text, as stored."""
     return D.select_labelled(_labelled(spark, base), label=label)
 
 
@@ -203,6 +224,7 @@ def training_examples(spark: SparkSession, base: str, n: int = 10000) -> DataFra
 
 
 def keyed_split(spark: SparkSession, base: str, train_weight: float = 0.7) -> DataFrame:
+    """The side (``train``/``test``) of each labelled post under the keyed split."""
     lab = _labelled(spark, base)
     return lab.select("id", D.split_side(F.col("id"), train_weight).alias("side"))
 
@@ -249,65 +271,84 @@ def libsvm_roundtrip(spark: SparkSession, base: str, n: int = 10000) -> DataFram
 # ---------------------------------------------------------------- metrics
 
 def _lexical_pairs(spark: SparkSession, base: str) -> DataFrame:
-    """Scored pairs without a model: the word-list label stands in for a prediction."""
+    """Scored pairs without a model: the word-list label stands in for a prediction.
+
+    The metric queries below evaluate the word-list label against the annotators'
+    label over the rows where both are classes; jobs use the same functions on
+    their model's predictions.
+    """
     lab = _labelled(spark, base)
     ok = D.good_label(F.col("label")) & D.good_label(F.col("label_lexical"))
     return lab.where(ok).select("label", F.col("label_lexical").alias("prediction"))
 
 
-def confusion_matrix(spark, base):
+def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Long confusion matrix of the annotated label against the word-list label."""
     return M.confusion_matrix(_lexical_pairs(spark, base)).orderBy("label", "prediction")
 
 
-def confusion_matrix_wide(spark, base):
+def confusion_matrix_wide(spark: SparkSession, base: str) -> DataFrame:
+    """Square confusion matrix (``p0``..``p2``) of the annotated against the word-list label."""
     return M.confusion_matrix_wide(_lexical_pairs(spark, base)).orderBy("label")
 
 
-def accuracy(spark, base):
+def accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Share of labelled posts whose word-list label equals the annotated one."""
     return M.accuracy(_lexical_pairs(spark, base))
 
 
-def class_labels(spark, base):
+def class_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Annotated classes present among the scored pairs, with their support."""
     return M.class_labels(_lexical_pairs(spark, base))
 
 
-def precision_by_label(spark, base):
+def precision_by_label(spark: SparkSession, base: str) -> DataFrame:
+    """Precision of the word-list label for each annotated class."""
     return M.precision_by_label(_lexical_pairs(spark, base))
 
 
-def recall_by_label(spark, base):
+def recall_by_label(spark: SparkSession, base: str) -> DataFrame:
+    """Recall of the word-list label for each annotated class."""
     return M.recall_by_label(_lexical_pairs(spark, base))
 
 
-def fpr_by_label(spark, base):
+def fpr_by_label(spark: SparkSession, base: str) -> DataFrame:
+    """False-positive rate of the word-list label for each annotated class."""
     return M.fpr_by_label(_lexical_pairs(spark, base))
 
 
-def f1_by_label(spark, base):
+def f1_by_label(spark: SparkSession, base: str) -> DataFrame:
+    """F1 of the word-list label for each annotated class."""
     return M.f1_by_label(_lexical_pairs(spark, base))
 
 
-def weighted_precision(spark, base):
+def weighted_precision(spark: SparkSession, base: str) -> DataFrame:
+    """Support-weighted precision of the word-list label."""
     return M.weighted_precision(_lexical_pairs(spark, base))
 
 
-def weighted_recall(spark, base):
+def weighted_recall(spark: SparkSession, base: str) -> DataFrame:
+    """Support-weighted recall of the word-list label (equals accuracy)."""
     return M.weighted_recall(_lexical_pairs(spark, base))
 
 
-def weighted_f1(spark, base):
+def weighted_f1(spark: SparkSession, base: str) -> DataFrame:
+    """Support-weighted mean of the per-class F1 of the word-list label."""
     return M.weighted_f1(_lexical_pairs(spark, base))
 
 
-def weighted_fpr(spark, base):
+def weighted_fpr(spark: SparkSession, base: str) -> DataFrame:
+    """Support-weighted false-positive rate of the word-list label."""
     return M.weighted_fpr(_lexical_pairs(spark, base))
 
 
-def metrics_report(spark, base):
+def metrics_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per-class support, predicted, tp, precision, recall, FPR and F1 in one pass."""
     return M.metrics_report(_lexical_pairs(spark, base))
 
 
-def metrics_summary(spark, base):
+def metrics_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One row: n, accuracy and the weighted precision, recall, F1 and FPR."""
     return M.metrics_summary(_lexical_pairs(spark, base))
 
 
@@ -431,8 +472,8 @@ def write_predictions(spark: SparkSession, base: str) -> DataFrame:
     """The hold-out predictions written as JSON Lines and read back."""
     scored = _primary(spark, base).scored
     path = new_output_dir(spark, "predictions")
-    write_json(scored, path, columns=["id", "prediction", "label"], files=None)
-    return read_json(spark, path, "id bigint, prediction double, label double")
+    export_predictions(scored, path)
+    return read_json(spark, path, PREDICTION_SCHEMA)
 
 
 def model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
