@@ -76,3 +76,14 @@ def test_score_tweets_gives_equal_texts_equal_predictions(spark, small):
 def test_cross_evaluate_lexical_is_a_share(spark, small):
     value = queries.cross_evaluate_lexical(spark, small).first().accuracy
     assert 0.0 <= value <= 1.0
+
+
+def test_classify_lexical_beats_the_largest_class(spark, medium):
+    scored = queries.classify_lexical(spark, medium)
+    usable = D.usable_labelled(spark.read.parquet(f"{medium}/tweets_labelled.parquet"), "label_lexical")
+    train = usable.where(D.split_u(F.col("id")) < 0.7)
+    test = usable.where(D.split_u(F.col("id")) >= 0.7)
+    assert scored.count() == test.count()
+    majority = train.groupBy("label_lexical").count().agg(F.max("count")).first()[0] / train.count()
+    accuracy = scored.where(F.col("label") == F.col("prediction")).count() / scored.count()
+    assert accuracy > majority
