@@ -4,8 +4,8 @@ Every metric is derived from ``confusion_matrix``, a single
 ``groupBy(label, prediction).count()``.  Its map-side partial aggregate leaves
 at most (classes x classes) rows per task, so the scored rows are read once
 and only a handful of counts are shuffled, however large the input.  All
-further steps run on that tiny table; the one window without a partition key
-(for the total ``N``) sees one row per class only.
+further steps read that tiny table gathered into a single row, so no join or
+window over the scored rows is needed.
 
 Definitions, for actual class ``c`` (classes are the actual labels present):
 
@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -56,32 +56,29 @@ def confusion_matrix_wide(
 
 
 def class_stats(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Per actual class: ``label, support, predicted, tp, n_total``."""
+    """Per actual class: ``label, support, predicted, tp, n_total``.
+
+    The confusion matrix has at most (classes x classes) cells, so it is
+    gathered into one array and every margin is read from that array: no join
+    and no window over the table are needed.
+    """
     cm = confusion_matrix(scored, label, prediction)
-    # Each confusion cell counts once towards its actual class and once towards its predicted class.
-    sides = cm.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("label").alias("c"), F.col("n").alias("support"),
-                         F.lit(0).cast("bigint").alias("predicted"),
-                         F.when(F.col("label") == F.col("prediction"), F.col("n"))
-                         .otherwise(F.lit(0)).cast("bigint").alias("tp")),
-                F.struct(F.col("prediction").alias("c"), F.lit(0).cast("bigint").alias("support"),
-                         F.col("n").alias("predicted"), F.lit(0).cast("bigint").alias("tp")),
-            )
-        ).alias("s")
-    ).select("s.*")
-    per_class = sides.groupBy("c").agg(
-        F.sum("support").alias("support"),
-        F.sum("predicted").alias("predicted"),
-        F.sum("tp").alias("tp"),
-    )
-    everything = Window.partitionBy()
-    return (
-        per_class.withColumn("n_total", F.sum("support").over(everything))
-        .where(F.col("support") > 0)
-        .select(F.col("c").alias("label"), "support", "predicted", "tp", "n_total")
-    )
+    cells = cm.agg(F.collect_list(F.struct("label", "prediction", "n")).alias("cells"))
+    zero = F.lit(0).cast("bigint")
+
+    def total(keep) -> Column:
+        return F.aggregate(F.filter("cells", keep), zero, lambda acc, x: acc + x["n"])
+
+    classes = F.array_sort(F.array_distinct(F.transform("cells", lambda x: x["label"])))
+    n_total = F.aggregate("cells", zero, lambda acc, x: acc + x["n"])
+    per_class = F.transform(classes, lambda c: F.struct(
+        c.alias("label"),
+        total(lambda x: x["label"] == c).alias("support"),
+        total(lambda x: x["prediction"] == c).alias("predicted"),
+        total(lambda x: (x["label"] == c) & (x["prediction"] == c)).alias("tp"),
+        n_total.alias("n_total"),
+    ))
+    return cells.select(F.explode(per_class).alias("s")).select("s.*")
 
 
 def metrics_report(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
