@@ -181,5 +181,8 @@ def char_ngrams(c: Column | str, n: int = 3) -> Column:
     shorter than ``n``, the whole text.  The column is referenced once, so an
     expensive input expression (the cleaner) is never evaluated twice.
     """
-    pattern = f"(?s)(?=(.{{{n}}}|\\A.{{1,{n - 1}}}\\z))"
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    short = f"|\\A.{{1,{n - 1}}}\\z" if n > 1 else ""
+    pattern = f"(?s)(?=(.{{{n}}}{short}))"
     return F.regexp_extract_all(_col(c), F.lit(pattern), 1)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +37,27 @@ def cleaned_word_terms(raw_text: Column, emoticons: bool = False) -> Column:
     return tokenize(clean_text(raw_text, emoticons))
 
 
+STOP_WORD_LANGUAGES = ("danish", "dutch", "english", "finnish", "french", "german", "hungarian",
+                       "italian", "norwegian", "portuguese", "russian", "spanish", "swedish", "turkish")
+
+
+def remove_stopwords(df: DataFrame, tokens: str, output: str = "words", language: str = "english",
+                     case_sensitive: bool = False) -> DataFrame:
+    """Add ``output``: the tokens without the stop words of ``language``.
+
+    Uses Spark's ``StopWordsRemover`` and its built-in lists (181 English
+    words); order and repeats of the other tokens are kept, empty tokens stay.
+    Rows whose ``tokens`` is null must be removed first.
+    """
+    if language not in STOP_WORD_LANGUAGES:
+        raise ValueError(f"no stop-word list for {language!r}; one of {STOP_WORD_LANGUAGES}")
+    remover = StopWordsRemover(
+        inputCol=tokens, outputCol=output, caseSensitive=case_sensitive,
+        stopWords=StopWordsRemover.loadDefaultStopWords(language),
+    )
+    return remover.transform(df)
+
+
 def bucket_vectorizer(n: int, input_col: str, output_col: str) -> CountVectorizerModel:
     """A fixed ``CountVectorizerModel`` over the bucket names ``"0"`` .. ``"n-1"``."""
     return CountVectorizerModel.from_vocabulary(

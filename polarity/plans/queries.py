@@ -10,7 +10,6 @@ lineage of the result.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from polarity.functions import text as T
 from polarity.operators import datasets as D
 from polarity.operators import metrics as M
 from polarity.operators.features import hashed_tf_long, trigram_terms, word_terms
+from polarity.operators.features import remove_stopwords as drop_stop_words
 from polarity.operators.models import FeatureSpec, SentimentModel
 from polarity.operators.ranking import top_k_per_group
 from polarity.plans import jobs
@@ -187,11 +187,7 @@ def join_words(spark: SparkSession, base: str) -> DataFrame:
 def remove_stopwords(spark: SparkSession, base: str, language: str = "english") -> DataFrame:
     """Words of labelled posts without the stop words of ``language`` (any case)."""
     lab = D.valid_rows(_labelled(spark, base)).select("id", T.tokenize(F.col("tweets")).alias("tokens"))
-    remover = StopWordsRemover(
-        inputCol="tokens", outputCol="words",
-        stopWords=StopWordsRemover.loadDefaultStopWords(language), caseSensitive=False,
-    )
-    return remover.transform(lab).select("id", "words")
+    return drop_stop_words(lab, "tokens", "words", language).select("id", "words")
 
 
 def select_labelled(spark: SparkSession, base: str, label: str = "label") -> DataFrame:

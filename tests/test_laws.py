@@ -87,3 +87,12 @@ def test_classify_lexical_beats_the_largest_class(spark, medium):
     majority = train.groupBy("label_lexical").count().agg(F.max("count")).first()[0] / train.count()
     accuracy = scored.where(F.col("label") == F.col("prediction")).count() / scored.count()
     assert accuracy > majority
+
+
+def test_stop_words_of_another_language(spark):
+    from polarity.operators.features import remove_stopwords
+
+    # Made-up German tokens.
+    df = spark.createDataFrame([(1, ["Der", "Hund", "und", "", "die", "Katze"])], "id int, tokens array<string>")
+    words = remove_stopwords(df, "tokens", language="german").first().words
+    assert words == ["Hund", "", "Katze"]

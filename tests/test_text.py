@@ -125,3 +125,8 @@ def test_no_python_in_cleaning_plan(spark, medium):
     df = queries.clean_text(spark, medium)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_char_ngrams_other_widths(spark):
+    assert _apply(spark, lambda c: T.char_ngrams(c, 1), ["", "ab"]) == [[], ["a", "b"]]
+    assert _apply(spark, lambda c: T.char_ngrams(c, 4), ["abc", "abcde"]) == [["abc"], ["abcd", "bcde"]]
