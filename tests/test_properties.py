@@ -52,3 +52,25 @@ def test_keyed_split_is_complete_disjoint_and_partition_free(spark, ids, parts):
     train, test = D.keyed_split(df, [0.7, 0.3], "id")
     assert train.count() + test.count() == len(ids)
     assert {r.id for r in train.collect()}.isdisjoint({r.id for r in test.collect()})
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=st.lists(st.tuples(st.integers(0, 2), st.integers(0, 2)), min_size=2, max_size=80))
+def test_metrics_equal_mllib_on_random_pairs(spark, pairs):
+    from pyspark.mllib.evaluation import MulticlassMetrics
+
+    from polarity.operators import metrics as M
+
+    df = spark.createDataFrame(pairs, "label bigint, prediction bigint")
+    mm = MulticlassMetrics(spark.sparkContext.parallelize([(float(p), float(a)) for a, p in pairs]))
+    s = M.metrics_summary(df).first()
+    assert abs(s.accuracy - mm.accuracy) < 1e-12
+    assert abs(s.weighted_precision - mm.weightedPrecision) < 1e-12
+    assert abs(s.weighted_recall - mm.weightedRecall) < 1e-12
+    assert abs(s.weighted_f1 - mm.weightedFMeasure()) < 1e-12
+    if len({a for a, _ in pairs}) > 1:
+        assert abs(s.weighted_fpr - mm.weightedFalsePositiveRate) < 1e-12
+    for r in M.metrics_report(df).collect():
+        assert abs(r.precision - mm.precision(float(r.label))) < 1e-12
+        assert abs(r.recall - mm.recall(float(r.label))) < 1e-12
+        assert abs(r.f1 - mm.fMeasure(float(r.label))) < 1e-12
