@@ -188,14 +188,14 @@ class SentimentModel:
         return SentimentModel(self.classifier, self.spec.on_raw_text(emoticons))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
-        """One row per (class, bucket) with a non-zero weight."""
-        matrix = self.classifier.coefficientMatrix
-        rows = []
-        dense = matrix.toArray()
-        for c in range(dense.shape[0]):
-            for b, w in enumerate(dense[c]):
-                if w != 0.0:
-                    rows.append((c, b, float(w)))
+        """One row per (class, bucket) with a non-zero weight.
+
+        The weights already live on the driver with the model (classes x
+        buckets values), so this only reshapes them into a table.
+        """
+        dense = self.classifier.coefficientMatrix.toArray()
+        classes, buckets = dense.nonzero()
+        rows = [(int(c), int(b), float(dense[c, b])) for c, b in zip(classes, buckets)]
         return spark.createDataFrame(rows, "class int, bucket int, weight double")
 
     def save(self, path: str) -> None:
