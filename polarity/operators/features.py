@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import SparkContext
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,11 +59,19 @@ def remove_stopwords(df: DataFrame, tokens: str, output: str = "words", language
     return remover.transform(df)
 
 
+# One vectoriser per application and width.  Building one sends its n-word
+# vocabulary to the JVM word by word (seconds for n = 10,000); copies are cheap.
+_VECTORIZERS: dict[tuple[str, int], CountVectorizerModel] = {}
+
+
 def bucket_vectorizer(n: int, input_col: str, output_col: str) -> CountVectorizerModel:
     """A fixed ``CountVectorizerModel`` over the bucket names ``"0"`` .. ``"n-1"``."""
-    return CountVectorizerModel.from_vocabulary(
-        [str(i) for i in range(n)], inputCol=input_col, outputCol=output_col
-    )
+    key = (SparkContext.getOrCreate().applicationId, n)
+    base = _VECTORIZERS.get(key)
+    if base is None:
+        base = CountVectorizerModel.from_vocabulary([str(i) for i in range(n)], inputCol="in", outputCol="out")
+        _VECTORIZERS[key] = base
+    return base.copy().setInputCol(input_col).setOutputCol(output_col)
 
 
 def with_hashed_tf(
