@@ -109,9 +109,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         F.col("value").isNull().alias("__null"),
         F.when(utf8, F.try_parse_json(text)).alias("__v"),
         F.make_valid_utf8(text).alias("raw"),
+        text.rlike(r"\}[ \t\n\r]*\z").alias("__closed"),
     )
     v = F.col("__v")
-    is_object = F.schema_of_variant(v).startswith("OBJECT<")
+    # The parser stops after the first complete value, so text after the closing
+    # brace (other than JSON white space) is checked for separately.
+    is_object = F.schema_of_variant(v).startswith("OBJECT<") & F.col("__closed")
     fields = [_typed(v, path, jt, st).alias(name) for name, path, jt, st in FEED_FIELDS]
     with_fields = parsed.select(
         *MESSAGE_KEYS, "broker_time", "raw", "__null",

@@ -120,12 +120,14 @@ def test_feed_parsing_reasons_and_types(spark):
         "[1, 2]",
         json.dumps({"id": 10, "lang": 3, "retweet_count": "5", "user": "x"}),
         json.dumps({"tweets": "no id"}),
+        '{"id": 11} trailing',
+        '  {"id": 12}\n ',
     ]
     parsed = feed.parse_messages(_messages(spark, values))
     got = {r.offset: r for r in parsed.collect()}
     assert [got[i].reason for i in range(len(values))] == [
         None, None, "bad_id", "bad_id", "bad_id", "malformed", "null_value", "malformed", "malformed",
-        None, "bad_id"]
+        None, "bad_id", "malformed", None]
     r0 = got[0]
     assert (r0.tweet_id, r0.user_id, r0.screen_name, r0.lang, r0.tweets, r0.source, r0.retweet_count) == \
         (7, 5, "ana", "en", "hi @bo", "web", 2)
