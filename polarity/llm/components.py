@@ -1,0 +1,46 @@
+"""Connected components of a graph given as links, by alternating stars.
+
+Each round hangs every node on the smallest node it can see, first among all
+neighbours and then among the smaller ones; the number of rounds grows with the
+logarithm of the longest chain.  Only sums and joins of the links are used, so
+no component is gathered in one place.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from polarity.sources.tables import materialize
+
+
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``links`` (long columns ``a``, ``b``).
+
+    ``component`` is the smallest node that can be reached.  Links may come in
+    either direction and repeat; links from a node to itself or with a null end
+    are ignored.  Every round is written to the shared work folder, so a lost
+    executor costs one round at most.
+    """
+    links = materialize(
+        links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct(), "links")
+    before = _state(links)
+    while before[0]:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        hung = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        low = hung.groupBy("a").agg(F.min("b").alias("m"))
+        stars = hung.join(low, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                                           F.col("m").alias("b"))
+        links = materialize(stars.unionByName(low.select("a", F.col("m").alias("b"))).distinct(), "links")
+        after = _state(links)
+        if after == before:
+            break
+        before = after
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
