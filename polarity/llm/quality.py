@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from polarity.llm.samples import training_sample
 
-MAX_TRAINING_ROWS = 8_000
+MAX_TRAINING_ROWS = 16_000
 DICTIONARY_BYTES = 250_000
 SAMPLE_BYTES = 4_000
 LEVEL = 3
@@ -57,7 +57,7 @@ def build_dictionary(texts: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
         return b"\n".join(texts)[-size:]
 
 
-def calibrate(difference: np.ndarray, label: np.ndarray) -> tuple[float, float]:
+def calibrate(difference: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of a logistic regression on one number, by Newton's method with a small ridge."""
     if not len(difference):
         return 0.0, 0.0
@@ -65,7 +65,8 @@ def calibrate(difference: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        change = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(2) * 1e-3, x.T @ (label - p) - 1e-3 * w)
+        change = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.eye(2) * 1e-3,
+                                 x.T @ (weight * (label - p)) - 1e-3 * w)
         w += change
         if np.abs(change).max() < 1e-9:
             break
@@ -73,19 +74,20 @@ def calibrate(difference: np.ndarray, label: np.ndarray) -> tuple[float, float]:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> QualityModel:
-    """Learn from at most about ``max_rows`` rows of ``docs`` that ``labels.quality`` marks, outside the held-out fold.
+    """Learn from at most about ``max_rows`` rows of ``docs`` that ``labels.quality`` marks, half of them good,
+    outside the held-out fold.
 
-    Half of the sample gives the dictionaries (of each text up to
-    ``SAMPLE_BYTES`` from its middle), the other half the calibration.  The
-    driver receives two dictionaries and one number per row of the second half.
+    Three quarters of the sample give the dictionaries (of each text up to
+    ``SAMPLE_BYTES`` from its middle), the rest the calibration.  The
+    driver receives two dictionaries and three numbers per row of the rest.
     """
-    sample = training_sample(docs, labels, "quality", max_rows).withColumn("text", F.col("text").cast("binary"))
+    sample = training_sample(docs, labels, "quality", max_rows, even=True).withColumn("text", F.col("text").cast("binary"))
 
     def build(table: pa.Table) -> pa.Table:
         texts = [t[max(0, (len(t) - SAMPLE_BYTES) // 2):][:SAMPLE_BYTES] for t in table.sort_by("mark")["text"].to_pylist() if t]
         return pa.table({"label": table["label"][:1], "dictionary": [build_dictionary(texts)]})
 
-    built = sample.where("mark % 2 = 0").groupBy("label").applyInArrow(build, "label int, dictionary binary").collect()
+    built = sample.where("mark % 4 > 0").groupBy("label").applyInArrow(build, "label int, dictionary binary").collect()
     found = {row.label: bytes(row.dictionary) for row in built}
     model = QualityModel(found.get(1, b""), found.get(0, b""))
 
@@ -93,11 +95,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
         difference = model.measure()
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [pa.array([difference(t) for t in batch.column(0).to_pylist()], pa.float64()), batch.column(1)],
-                ["difference", "label"])
+                [pa.array([difference(t) for t in batch.column(0).to_pylist()], pa.float64()), *batch.columns[1:]],
+                ["difference", "label", "weight"])
 
-    pairs = sample.where("mark % 2 = 1").select("text", "label").mapInArrow(run, "difference double, label int").toPandas()
-    return QualityModel(model.good, model.bad, *calibrate(pairs.difference.to_numpy(float), pairs.label.to_numpy(float)))
+    pairs = sample.where("mark % 4 = 0").select("text", "label", "weight").mapInArrow(
+        run, "difference double, label int, weight double").toPandas()
+    return QualityModel(model.good, model.bad, *calibrate(*(pairs[c].to_numpy(float) for c in pairs)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, carry: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -116,7 +116,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
             [pa.array(np.append(model.buckets, -1), pa.int32()), pa.array(np.append(model.weights, model.intercept), pa.float64())],
             ["bucket", "weight"])
 
-    sample = training_sample(docs, labels, "toxic", max_rows).withColumn("text", F.col("text").cast("binary"))
+    sample = training_sample(docs, labels, "toxic", max_rows).select("mark", F.col("text").cast("binary"), "label")
     found = sample.mapInArrow(extract, "mark long, found array<int>, label int")
     fitted = found.repartition(1).sortWithinPartitions("mark").mapInArrow(learn, "bucket int, weight double").toPandas()
     inner = fitted[fitted.bucket >= 0]
