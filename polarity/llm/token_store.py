@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import struct
 import uuid
 import zlib
@@ -37,7 +38,7 @@ from polarity.sources.tables import materialize, new_output_dir
 SEGMENT_IDS = 1 << 20
 RANK_BITS = 512
 MAGIC = b"DACT"
-MEMO_WORDS = 300_000
+MEMO_WORDS = 1_000_000  # about 250 MB
 # A space between other white space, or at the end after some, belongs to a longer piece; U+001C to
 # U+001F are white space to Python only.
 _UNSAFE = re.compile(r"\s \s|\s \Z|[\x1c-\x1f]")
@@ -161,31 +162,56 @@ def tokenizer(path: str) -> Callable[[str], bytes]:
 
     The ids are those of the tokenizers library for the whole text, without
     special tokens around it.  A byte-level vocabulary never merges across the
-    start of a word, so the ids of words seen before are kept in memory; texts
-    with unusual white space and other kinds of vocabulary are encoded in one go.
+    start of a word or from letters into punctuation, so the ids of words seen
+    before are kept in memory; texts with unusual white space and other kinds of
+    vocabulary are encoded in one go.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     model = Tokenizer.from_file(path)
     settings = json.loads(model.to_str())
     split = settings["pre_tokenizer"] or {}
     by_word = (split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
                and not settings["normalizer"])
+    # The same vocabulary for a space and letters, which need no further splitting.
+    letters = Tokenizer.from_file(path)
+    letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
     memo: dict[str, bytes] = {}
-
-    def raw(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+    tails: dict[str, bytes] = {}
+
+    def raw(texts: list[str], using=model) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in using.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_words(words: list[str]) -> dict[str, bytes]:
+        """The ids of each word after a space."""
+        stems = {w: w.rstrip(string.punctuation) for w in words}
+        whole = [w for w, stem in stems.items() if not stem.isalpha()]
+        known = dict(zip(whole, raw([" " + w for w in whole])))
+        new = list({stem for stem in stems.values() if stem.isalpha() and stem not in memo})
+        plain = dict(zip(new, raw([" " + stem for stem in new], letters)))
+        for w, stem in stems.items():
+            if w not in known:
+                tail = w[len(stem):]
+                if tail and tail not in tails:
+                    tails[tail] = raw([tail])[0]
+                known[w] = (plain.get(stem) or memo[stem]) + tails.get(tail, b"")
+        return known | plain
 
     def encode(text: str) -> bytes:
         if not by_word or _UNSAFE.search(text):
             return raw([text])[0]
         first, *words = text.split(" ")
-        new = [w for w in dict.fromkeys(words) if w not in memo]
-        found = dict(zip(new, raw([" " + w for w in new]))) if new else {}
-        if len(memo) < MEMO_WORDS:
-            memo.update(found)
-        return raw([first])[0] + b"".join([memo[w] if w in memo else found[w] for w in words])
+        ids = [memo.get(w) for w in words]
+        if None in ids:
+            new = encode_words([w for w, known in zip(words, ids) if known is None])
+            ids = [new[w] if known is None else known for w, known in zip(words, ids)]
+            if len(memo) < MEMO_WORDS:
+                memo.update(new)
+            if len(tails) > MEMO_WORDS // 10:
+                tails.clear()
+        return raw([first])[0] + b"".join(ids)
 
     return encode
 
