@@ -31,7 +31,7 @@ LATENT = 128
 POWER_ROUNDS = 3
 MIN_SHARE, MIN_COSINE = 0.5, 0.6
 VERBATIM, PARAPHRASE, ANSWER = 0.8, 0.6, 0.8
-_TASKS, _AT_ONCE = 4, 1024
+_TASKS, _AT_ONCE = 4, 256
 _SENTENCE = re.compile(rb"[.?!\n]+")
 
 
@@ -51,7 +51,7 @@ class Index:
     items: list[Item]
     terms: dict[bytes, int]
     weight: np.ndarray  # inverse document frequency by term; the last is for all other words
-    space: np.ndarray  # terms x dimensions
+    space: np.ndarray  # terms x dimensions, weighted; the last row is zero, for all other words
     passages: np.ndarray  # passages x dimensions, of length 1
     owner: np.ndarray  # item and word offset of each passage
     least: float  # squared weight of the lightest passage
@@ -143,6 +143,7 @@ def build_index(docs: DataFrame, items: list[Item]) -> Index:
     space = latent_space(passages, len(terms)).astype(np.float32)
     placed = np.stack([np.array(w, np.float32) @ space[t] for t, w in rows])
     placed /= np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
+    space = np.vstack([space * weight[:-1, None], np.zeros(space.shape[1])]).astype(np.float32)
     return Index(items, terms, weight, space, placed, np.array(owner), min(mass))
 
 
@@ -163,11 +164,10 @@ def match_document(text: bytes | None, index: Index) -> dict[int, tuple[float, f
     # A window shares no more with a passage than the weight it has in the benchmark's words.
     starts = starts[(inside >= MIN_SHARE * (every[ends] - every[starts])) & (inside >= MIN_SHARE * index.least)]
     checked: dict[int, int] = {}
-    space, weight = np.vstack([index.space, np.zeros(index.space.shape[1], np.float32)]), index.weight.astype(np.float32)
     codes = np.append(codes, np.full(WINDOW, other))
     for k in range(0, len(starts), _AT_ONCE):
         part = codes[starts[k:k + _AT_ONCE, None] + np.arange(WINDOW)]
-        placed = np.einsum("nw,nwd->nd", weight[part], space[part])
+        placed = index.space[part].sum(axis=1)
         cosine = placed @ index.passages.T / np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
         for i, p in zip(*np.nonzero(cosine >= MIN_COSINE)):
             number, offset = index.owner[p].tolist()
