@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,11 +111,14 @@ def score_quality(docs: DataFrame, model: QualityModel, carry: Sequence[str] = (
     dictionaries and get the score of no difference.
     """
 
+    carried = "text" in carry  # then it is read from the row instead of being sent twice
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         difference = model.measure()
         for batch in batches:
-            scores = model.probability(np.array([difference(t) for t in batch.column(1).to_pylist()], float))
+            texts = pc.struct_field(batch.column(0), "text").cast(pa.binary()) if carried else batch.column(1)
+            scores = model.probability(np.array([difference(t.as_py()) for t in texts], float))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["row", "score"])
 
-    packed = docs.select(F.struct(*carry).alias("row"), F.col("text").cast("binary"))
+    packed = docs.select(F.struct(*carry).alias("row"), *([] if carried else [F.col("text").cast("binary")]))
     return packed.mapInArrow(run, StructType([packed.schema["row"], StructField("score", DoubleType())]))
