@@ -24,6 +24,7 @@ classification jobs.
 from __future__ import annotations
 
 import argparse
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,8 @@ from polarity.streaming import feed as stream
 
 def _write_report(report: jobs.Report, out: str) -> None:
     report.scored.write.mode("error").parquet(f"{out}/predictions")
+    # The metrics read what was written instead of scoring the rows again.
+    report = replace(report, scored=report.scored.sparkSession.read.parquet(f"{out}/predictions"))
     report.confusion.coalesce(1).write.mode("error").json(f"{out}/confusion")
     report.per_label.coalesce(1).write.mode("error").json(f"{out}/per_label")
     report.summary.coalesce(1).write.mode("error").json(f"{out}/summary")
@@ -56,6 +59,7 @@ def run(argv: list[str] | None = None) -> None:
     p.add_argument("--raw", required=True)
     p.add_argument("--output", required=True)
     p.add_argument("--files", type=int, default=2)
+    p.add_argument("--clusters", type=int, default=3)
 
     p = sub.add_parser("cluster-words", help="cluster labelled posts by hashed words")
     p.add_argument("--labelled", required=True)
@@ -69,6 +73,7 @@ def run(argv: list[str] | None = None) -> None:
     p.add_argument("--output", required=True)
 
     p = sub.add_parser("cluster-then-classify", help="learn pseudo-label clusters from words")
+    p.add_argument("--clusters", type=int, default=3)
     p.add_argument("--raw", required=True)
     p.add_argument("--output", required=True)
 
@@ -103,7 +108,7 @@ def run(argv: list[str] | None = None) -> None:
     out = args.output.rstrip("/")
 
     if args.job == "pseudo-label":
-        pseudo = jobs.pseudo_label(spread(_parquet(spark, args.raw)))
+        pseudo = jobs.pseudo_label(spread(_parquet(spark, args.raw)), k=args.clusters)
         D.row_counts(_parquet(spark, args.raw)).coalesce(1).write.mode("error").json(f"{out}/row_counts")
         write_json(pseudo.rows, f"{out}/pseudo_labels", files=args.files)
         pseudo.model.save(f"{out}/model")
@@ -115,11 +120,11 @@ def run(argv: list[str] | None = None) -> None:
         fit.release()
     elif args.job == "classify":
         lab = spread(_parquet(spark, args.labelled))
-        D.validate_labelled(lab).write.mode("error").parquet(f"{out}/rejected")
+        D.validate_labelled(lab, labels=(args.label,)).write.mode("error").parquet(f"{out}/rejected")
         report = jobs.classify_holdout(lab, label=args.label, n=args.features, train_weight=args.train_weight)
         _write_report(report, out)
     elif args.job == "cluster-then-classify":
-        _write_report(jobs.cluster_then_classify(spread(_parquet(spark, args.raw))), out)
+        _write_report(jobs.cluster_then_classify(spread(_parquet(spark, args.raw)), k=args.clusters), out)
     elif args.job == "cross-evaluate":
         pseudo_rows = read_json(spark, args.pseudo, PSEUDO_LABEL_SCHEMA)
         report = jobs.cross_evaluate(spread(_parquet(spark, args.labelled)), pseudo_rows, label=args.label)

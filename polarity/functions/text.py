@@ -39,7 +39,8 @@ HASHTAG = r"#(\S+)"
 RETWEET = r"(?<![\p{L}\p{Nd}_])rt(?![\p{L}\p{Nd}_])"
 DOTS = r"\.{2,}"
 # Java's String.trim(): every character from U+0000 to U+0020 at either end.
-EDGES = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# The look-behind starts a run at its first character only, which keeps long inner runs linear.
+EDGES = r"\A[\x00-\x20]+|(?<![\x00-\x20])[\x00-\x20]+\z"
 SPACES = r"\s+"
 PUNCT = r"[^\w\s.$]"
 WORD = r"\A[a-zA-Z][a-zA-Z0-9._]*\z"

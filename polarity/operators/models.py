@@ -30,6 +30,7 @@ from polarity.operators.features import (
     with_hashed_tf,
     word_terms,
 )
+from polarity.sources.tables import new_output_dir
 
 # raw: words of the text as given; chars: character trigrams of the text as given;
 # clean: words of the cleaned text; trigrams: character trigrams of the cleaned text.
@@ -110,6 +111,7 @@ def class_label(c: Column, classes: int = 3) -> Column:
 # k-means keeps more, smaller tasks.
 ROWS_PER_TASK = 100_000
 ROWS_PER_TASK_KMEANS = 25_000
+MIN_KMEANS_PARTS = 8
 
 
 def iteration_input(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> tuple[DataFrame, DataFrame]:
@@ -256,7 +258,7 @@ class ClusterModel:
                         f"{path}/settings")
 
     def export_pmml(self, path: str) -> None:
-        """Write the centres as a PMML clustering model (raw cluster order)."""
+        """Write the centres as a PMML clustering model, in the order of the public ids."""
         self.kmeans.write().format("pmml").save(path)
 
     @classmethod
@@ -309,6 +311,19 @@ def cluster_numbering(assigned: DataFrame, raw: str, order: list[str], k: int) -
     return numbering
 
 
+def reorder_centres(spark: SparkSession, kmeans: KMeansModel, numbering: list[int]) -> KMeansModel:
+    """The same model with centre ``i`` moved to place ``numbering[i]``, by way of its saved form."""
+    if numbering == sorted(numbering):
+        return kmeans
+    path = new_output_dir(spark, "kmeans")
+    kmeans.write().save(f"{path}/fitted")
+    spark.read.text(f"{path}/fitted/metadata").coalesce(1).write.text(f"{path}/ordered/metadata")
+    place = F.element_at(F.array(*[F.lit(i) for i in numbering]), F.col("clusterIdx") + 1)
+    spark.read.parquet(f"{path}/fitted/data").withColumn("clusterIdx", place).coalesce(1).write.parquet(
+        f"{path}/ordered/data")
+    return KMeansModel.load(f"{path}/ordered")
+
+
 @dataclass
 class ClusterFit:
     """A fitted cluster model, the rows with their cluster, and the cache behind them."""
@@ -337,14 +352,15 @@ def fit_clusters(
     Returns the model and ``df`` with a ``cluster`` column.  The rows with
     their vectors are persisted (memory and disk) so that the fit, the
     numbering pass and the caller's output clean and hash each text once;
-    ``release`` the result when done.
+    ``release`` the result when done.  Seeding depends on how rows are placed, so
+    they are placed by their ``order`` key in a number of partitions that follows
+    from the row count: the clusters do not change with cores or input files.
     """
-    kept, fit_input = iteration_input(spec.featurize(df, text, "__features"), ROWS_PER_TASK_KMEANS)
-    kmeans = fit_kmeans(fit_input, k=k, max_iter=max_iter, tol=tol, seed=seed, features="__features")
-    model = ClusterModel(kmeans, spec)
-    raw_model = kmeans.copy()
-    raw_model.setFeaturesCol("__features").setPredictionCol("__cluster")
-    assigned = raw_model.transform(kept).drop("__features")
-    model.numbering = cluster_numbering(assigned, "__cluster", order, len(kmeans.clusterCenters()))
-    out = assigned.withColumn("cluster", model.renumber(F.col("__cluster"))).drop("__cluster")
-    return ClusterFit(model, out, kept)
+    parts = max(MIN_KMEANS_PARTS, math.ceil(df.count() / ROWS_PER_TASK_KMEANS))
+    placed = df.repartition(parts, *order).sortWithinPartitions(*order)
+    kept = spec.featurize(placed, text, "__features").persist(StorageLevel.MEMORY_AND_DISK)
+    kmeans = fit_kmeans(kept, k=k, max_iter=max_iter, tol=tol, seed=seed, features="__features")
+    kmeans.setFeaturesCol("__features").setPredictionCol("cluster")
+    numbering = cluster_numbering(kmeans.transform(kept), "cluster", order, len(kmeans.clusterCenters()))
+    kmeans = reorder_centres(df.sparkSession, kmeans, numbering)
+    return ClusterFit(ClusterModel(kmeans, spec), kmeans.transform(kept).drop("__features"), kept)

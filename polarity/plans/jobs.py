@@ -189,14 +189,30 @@ def cluster_then_classify(
 
     The split is keyed on ``tweet_id``; an empty cleaned text is the one word ``""``.
     """
-    pseudo = pseudo or pseudo_label(raw, k=k, n=2000, seed=seed)
+    pseudo = pseudo or pseudo_label(raw, k=k, n=n, seed=seed)
     u = split_u(F.col("tweet_id"), seed)
     train = pseudo.rows.where(u < train_weight)
     test = pseudo.rows.where(u >= train_weight)
-    model = fit_sentiment(train, FeatureSpec(n=n, mode="raw"))
+    model = fit_sentiment(train, FeatureSpec(n=n, mode="raw"), classes=k)
     return Report(model, score(model, test, RAW_KEYS))
 
 
+def latest_posts(raw: DataFrame) -> DataFrame:
+    """The latest fetch of each post, ``tweet_id, fetched_at, user_id, tweets``, unless its text is null.
+
+    The aggregate combines map-side, so a post fetched very often moves as one row per task.
+    """
+    latest = raw.groupBy("tweet_id").agg(
+        F.max("fetched_at").alias("fetched_at"), F.max_by(F.struct("user_id", "tweets"), "fetched_at").alias("post"))
+    return latest.select("tweet_id", "fetched_at", "post.*").where("tweets IS NOT NULL")
+
+
+def author_shares(scored: DataFrame, classes: int = 3) -> DataFrame:
+    """``user_id, n_posts`` and the share of each predicted class, from rows with ``user_id`` and ``prediction``."""
+    shares = [F.avg((F.col("prediction") == c).cast("double")).alias(f"share_{c}") for c in range(classes)]
+    return scored.groupBy("user_id").agg(F.count("*").alias("n_posts"), *shares)
+
+
 def cross_evaluate(
     labelled: DataFrame,
     pseudo_rows: DataFrame,

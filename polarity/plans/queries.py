@@ -18,7 +18,7 @@ from polarity.operators import datasets as D
 from polarity.operators import metrics as M
 from polarity.operators.features import hashed_tf_long, trigram_terms, word_terms
 from polarity.operators.features import remove_stopwords as drop_stop_words
-from polarity.operators.models import FeatureSpec, SentimentModel
+from polarity.operators.models import ClusterModel, FeatureSpec, SentimentModel
 from polarity.operators.ranking import top_k_per_group
 from polarity.plans import jobs
 from polarity.sources import feed as feed_source
@@ -358,6 +358,13 @@ def _pseudo(spark: SparkSession, base: str) -> jobs.PseudoLabels:
     return jobs.PseudoLabels(pseudo.model, rows)
 
 
+def _cluster_model(spark: SparkSession, base: str) -> ClusterModel:
+    """The model behind the pseudo-labels, without keeping the rows."""
+    pseudo = jobs.pseudo_label(spread(_raw(spark, base)))
+    pseudo.release()
+    return pseudo.model
+
+
 def pseudo_label(spark: SparkSession, base: str) -> DataFrame:
     """Pseudo-labelled raw posts; also written as JSON Lines (two files) to a fresh folder."""
     pseudo = _pseudo(spark, base)
@@ -377,7 +384,7 @@ def fit_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 def assign_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Every raw post with a text, assigned to the nearest centre of the fitted model."""
-    model = _pseudo(spark, base).model
+    model = _cluster_model(spark, base)
     raw = D.valid_rows(_raw(spark, base)).select(*RAW_KEYS, "tweets")
     return model.assign(raw).select(*RAW_KEYS, "cluster")
 
@@ -402,7 +409,7 @@ def pseudo_label_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 
 def kmeans_pmml_export(spark: SparkSession, base: str) -> DataFrame:
     """The pseudo-label cluster model as a PMML document, read back as text."""
-    model = _pseudo(spark, base).model
+    model = _cluster_model(spark, base)
     path = new_output_dir(spark, "kmeans-pmml")
     model.export_pmml(path)
     return spark.read.text(path, wholetext=True).select(F.col("value").alias("pmml"))
@@ -464,6 +471,21 @@ def score_tweets(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _latest_scores(spark: SparkSession, base: str) -> DataFrame:
+    model = _primary(spark, base).model.on_raw_text()
+    return model.predict(jobs.latest_posts(_raw(spark, base)))
+
+
+def latest_fetch_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Each post scored once, by the text of its latest fetch."""
+    return _latest_scores(spark, base).select("tweet_id", "fetched_at", "prediction")
+
+
+def user_sentiment_share(spark: SparkSession, base: str) -> DataFrame:
+    """How each author's posts divide among the predicted classes, each post counted once."""
+    return jobs.author_shares(_latest_scores(spark, base))
+
+
 def write_predictions(spark: SparkSession, base: str) -> DataFrame:
     """The hold-out predictions written as JSON Lines and read back."""
     scored = _primary(spark, base).scored

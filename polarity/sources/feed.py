@@ -68,7 +68,11 @@ POST_SCHEMA = StructType([
 
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "reason", "raw"]
 MESSAGE_KEYS = ["topic", "partition", "offset"]
-DECIMAL_INTEGER = r"^-?[0-9]+$"
+DECIMAL_INTEGER = r"\A-?[0-9]+\z"
+# A full date, alone or with a time and zone; Spark would read a time alone as today.
+ISO_TIME = r"\A\d{4}-\d{2}-\d{2}([T ].*)?\z"
+# Milliseconds of the years 1 to 9999, the range of a timestamp.
+FIRST_MILLIS, LAST_MILLIS = -62135596800000, 253402300799999
 
 
 def _json_type(v: Column, path: str) -> Column:
@@ -92,8 +96,9 @@ def _created_at(v: Column) -> Column:
     kind = _json_type(v, "$.created_at")
     text = F.try_variant_get(v, "$.created_at", "string")
     millis = F.try_variant_get(v, "$.created_at", "bigint")
-    return (F.when(kind == "STRING", text.try_cast("timestamp"))
-            .when(kind == "BIGINT", F.timestamp_millis(millis)))
+    number = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+    return (F.when((kind == "STRING") & text.rlike(ISO_TIME), text.try_cast("timestamp"))
+            .when(number & millis.between(FIRST_MILLIS, LAST_MILLIS), F.timestamp_millis(millis)))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -107,14 +112,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         *MESSAGE_KEYS,
         F.col("timestamp").alias("broker_time"),
         F.col("value").isNull().alias("__null"),
-        F.when(utf8, F.try_parse_json(text)).alias("__v"),
+        F.when(utf8, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))).alias("__all"),
         F.make_valid_utf8(text).alias("raw"),
         text.rlike(r"\}[ \t\n\r]*\z").alias("__closed"),
     )
+    # Inside brackets a second value shows as a second element or an error.  The
+    # parser stops after the closing bracket, so what ends the text is checked apart.
+    parsed = parsed.withColumn("__v", F.try_variant_get("__all", "$[0]", "variant"))
     v = F.col("__v")
-    # The parser stops after the first complete value, so text after the closing
-    # brace (other than JSON white space) is checked for separately.
-    is_object = F.schema_of_variant(v).startswith("OBJECT<") & F.col("__closed")
+    single = F.try_variant_get("__all", "$[1]", "variant").isNull()
+    is_object = F.schema_of_variant(v).startswith("OBJECT<") & F.col("__closed") & single
     fields = [_typed(v, path, jt, st).alias(name) for name, path, jt, st in FEED_FIELDS]
     with_fields = parsed.select(
         *MESSAGE_KEYS, "broker_time", "raw", "__null",
