@@ -13,7 +13,13 @@ not exist yet:
     python -m polarity validate-labelled --labelled LAB --output OUT
     python -m polarity ingest-feed --feed FEED --output OUT
     python -m polarity score-tweets --model OUT/model --raw RAW --output OUT3
+    python -m polarity tune --labelled LAB --output OUT
     python -m polarity stream-ingest --landing DIR --output OUT [--kafka-bootstrap HOST --topic T]
+    python -m polarity stream-score --model OUT/model --landing DIR --output OUT4
+
+The other streaming jobs are ``stream-clean``, ``stream-assign`` (with the
+model of ``pseudo-label``) and ``stream-hourly``.  They go on where they
+stopped, so their output may exist.
 
 Outputs: ``pseudo_labels`` (JSON Lines, at most two files), ``rows`` or
 ``predictions`` (Parquet), ``model`` (a saved model with its feature
@@ -27,6 +33,7 @@ import argparse
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from polarity.operators import datasets as D
 from polarity.plans import jobs
@@ -36,6 +43,14 @@ from polarity.sources.files import read_json, write_json
 from polarity.sources.tables import spread
 from polarity.streaming import feed as stream
 
+STREAMS = {
+    "stream-ingest": "parse the topic into typed rows and a quarantine",
+    "stream-clean": "clean the posts of the topic",
+    "stream-score": "predict the sentiment of the topic's posts",
+    "stream-assign": "assign the topic's posts to clusters",
+    "stream-hourly": "keep hourly counts of the predicted sentiment",
+}
+
 
 def _write_report(report: jobs.Report, out: str) -> None:
     report.scored.write.mode("error").parquet(f"{out}/predictions")
@@ -96,12 +111,20 @@ def run(argv: list[str] | None = None) -> None:
     p.add_argument("--raw", required=True)
     p.add_argument("--output", required=True)
 
-    p = sub.add_parser("stream-ingest", help="ingest the topic continuously")
-    p.add_argument("--landing", help="folder where Parquet message files land")
-    p.add_argument("--kafka-bootstrap")
-    p.add_argument("--topic")
+    p = sub.add_parser("tune", help="find the best penalty by cross-validation and save the model refitted with it")
+    p.add_argument("--labelled", required=True)
+    p.add_argument("--label", default="label")
     p.add_argument("--output", required=True)
-    p.add_argument("--once", action="store_true", help="process what is there, then stop")
+
+    for job, text in STREAMS.items():
+        p = sub.add_parser(job, help=text)
+        p.add_argument("--landing", help="folder where Parquet message files land")
+        p.add_argument("--kafka-bootstrap")
+        p.add_argument("--topic")
+        p.add_argument("--output", required=True)
+        p.add_argument("--once", action="store_true", help="process what is there, then stop")
+        if job not in ("stream-ingest", "stream-clean"):
+            p.add_argument("--model", required=True)
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"polarity-{args.job}").getOrCreate()
@@ -144,15 +167,30 @@ def run(argv: list[str] | None = None) -> None:
         raw = D.valid_rows(spread(_parquet(spark, args.raw)))
         model.predict(raw.select(*jobs.RAW_KEYS, "tweets")).select(*jobs.RAW_KEYS, "prediction") \
             .write.mode("error").parquet(f"{out}/predictions")
-    elif args.job == "stream-ingest":
-        kafka = None
-        if args.kafka_bootstrap:
-            kafka = {"kafka.bootstrap.servers": args.kafka_bootstrap, "subscribe": args.topic,
-                     "startingOffsets": "earliest"}
-        source = stream.feed_stream(spark, args.landing, kafka=kafka)
-        query = stream.ingest(source, f"{out}/posts", f"{out}/quarantine", f"{out}/checkpoint",
-                              available_now=args.once)
-        query.awaitTermination()
+    elif args.job == "tune":
+        tuning = jobs.tune_classifier(_parquet(spark, args.labelled), label=args.label)
+        tuning.scored.write.mode("error").parquet(f"{out}/predictions")
+        spark.createDataFrame(sorted(tuning.accuracy.items()), "penalty double, accuracy double") \
+            .coalesce(1).write.mode("error").json(f"{out}/accuracy")
+        tuning.model.save(f"{out}/model")
+    elif args.job in STREAMS:
+        _stream(spark, args, out).awaitTermination()
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace, out: str) -> StreamingQuery:
+    kafka = None
+    if args.kafka_bootstrap:
+        kafka = {"kafka.bootstrap.servers": args.kafka_bootstrap, "subscribe": args.topic,
+                 "startingOffsets": "earliest"}
+    source, checkpoint = stream.feed_stream(spark, args.landing, kafka=kafka), f"{out}/checkpoint"
+    if args.job == "stream-ingest":
+        return stream.ingest(source, f"{out}/posts", f"{out}/quarantine", checkpoint, args.once)
+    if args.job == "stream-clean":
+        return stream.clean(source, f"{out}/posts", checkpoint, args.once)
+    if args.job == "stream-assign":
+        return stream.assign(source, args.model, f"{out}/clusters", checkpoint, args.once)
+    start, table = (stream.score, "predictions") if args.job == "stream-score" else (stream.hourly_sentiment, "hours")
+    return start(source, args.model, f"{out}/{table}", checkpoint, args.once)
 
 
 if __name__ == "__main__":

@@ -19,6 +19,8 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -138,7 +140,7 @@ def fit_classifier(
     label: str = "label",
     features: str = "features",
 ) -> LogisticRegressionModel:
-    """Multinomial logistic regression by L-BFGS, without intercept or penalty."""
+    """Multinomial logistic regression by L-BFGS, without intercept; ``reg`` weighs the squared coefficients."""
     kept, train = iteration_input(
         examples.select(class_label(F.col(label), classes), F.col(features).alias("features")))
     lr = LogisticRegression(
@@ -324,6 +326,42 @@ def reorder_centres(spark: SparkSession, kmeans: KMeansModel, numbering: list[in
     return KMeansModel.load(f"{path}/ordered")
 
 
+def placed_vectors(df: DataFrame, spec: FeatureSpec, order: list[str], text: str = "tweets") -> DataFrame:
+    """``df`` with the vectors of ``text`` in ``__features``, persisted (memory and disk) for a k-means fit.
+
+    Seeding depends on how rows are placed, so they are placed by their
+    ``order`` key in a number of partitions that follows from the row count: the
+    clusters do not change with cores or input files.
+    """
+    parts = max(MIN_KMEANS_PARTS, math.ceil(df.count() / ROWS_PER_TASK_KMEANS))
+    placed = df.repartition(parts, *order).sortWithinPartitions(*order)
+    return spec.featurize(placed, text, "__features").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def measure_clusters(
+    vectors: DataFrame, k: int, seed: int = 11, features: str = "__features",
+) -> tuple[float, float | None, list[int], list[list[float]]]:
+    """Fit ``k`` clusters and return cost, silhouette, and size and centre of each cluster that has rows.
+
+    The cost is the sum of squared distances to the nearest centre.  The
+    silhouette uses squared distances too, and is None for a single cluster.
+    Spark's k-means needs at least two different vectors.
+    """
+    model = fit_kmeans(vectors, k=k, seed=seed, features=features)
+    assigned = model.setFeaturesCol(features).setPredictionCol("cluster").transform(vectors)
+    sums = Summarizer.metrics("count", "mean", "normL2").summary(F.col(features)).alias("of")
+    cost, sizes, centres = 0.0, [], []
+    for row in assigned.groupBy("cluster").agg(sums).orderBy("cluster").collect():  # one row per cluster
+        centre, mean, n = model.clusterCenters()[row.cluster], row["of"]["mean"].toArray(), row["of"]["count"]
+        spread = (row["of"]["normL2"].toArray() ** 2).sum() - n * (mean @ mean)
+        cost += max(0.0, float(spread)) + n * float((mean - centre) @ (mean - centre))
+        sizes.append(n)
+        centres.append(centre.tolist())
+    if len(sizes) < 2:
+        return cost, None, sizes, centres
+    return cost, ClusteringEvaluator(featuresCol=features, predictionCol="cluster").evaluate(assigned), sizes, centres
+
+
 @dataclass
 class ClusterFit:
     """A fitted cluster model, the rows with their cluster, and the cache behind them."""
@@ -352,13 +390,9 @@ def fit_clusters(
     Returns the model and ``df`` with a ``cluster`` column.  The rows with
     their vectors are persisted (memory and disk) so that the fit, the
     numbering pass and the caller's output clean and hash each text once;
-    ``release`` the result when done.  Seeding depends on how rows are placed, so
-    they are placed by their ``order`` key in a number of partitions that follows
-    from the row count: the clusters do not change with cores or input files.
+    ``release`` the result when done.
     """
-    parts = max(MIN_KMEANS_PARTS, math.ceil(df.count() / ROWS_PER_TASK_KMEANS))
-    placed = df.repartition(parts, *order).sortWithinPartitions(*order)
-    kept = spec.featurize(placed, text, "__features").persist(StorageLevel.MEMORY_AND_DISK)
+    kept = placed_vectors(df, spec, order, text)
     kmeans = fit_kmeans(kept, k=k, max_iter=max_iter, tol=tol, seed=seed, features="__features")
     kmeans.setFeaturesCol("__features").setPredictionCol("cluster")
     numbering = cluster_numbering(kmeans.transform(kept), "cluster", order, len(kmeans.clusterCenters()))

@@ -14,6 +14,9 @@ command line in ``polarity.cli`` wraps them with input and output paths.
 - ``cross_evaluate``: learn sentiment from labelled posts and score every
   pseudo-labelled post against its cluster id.  Cluster ids and classes are
   never aligned, so its accuracy depends on how the clusters are numbered.
+- ``tune_classifier``: cross-validate penalties of the sentiment model.
+- ``compare_cluster_counts``: fit several numbers of clusters and compare them.
+- ``reply_sentiment``, ``vocabulary_drift``: reports over each post's latest fetch.
 
 Every job's scored rows carry ``label`` and ``prediction`` as doubles, and its
 ``Report`` adds the confusion matrix and per-class and summary metrics.
@@ -21,11 +24,14 @@ Every job's scored rows carry ``label`` and ``prediction`` as doubles, and its
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from polarity.functions.text import clean_text, tokenize
 from polarity.operators import metrics
 from polarity.operators.datasets import split_u, usable_labelled, valid_rows
 from polarity.operators.models import (
@@ -35,9 +41,13 @@ from polarity.operators.models import (
     SentimentModel,
     fit_classifier,
     fit_clusters,
+    measure_clusters,
+    placed_vectors,
 )
+from polarity.sources.tables import materialize
 
 RAW_KEYS = ["tweet_id", "fetched_at"]
+PENALTIES = (0.0, 0.01, 0.1, 1.0)
 
 
 @dataclass
@@ -77,8 +87,6 @@ class PseudoLabels:
 def clean_posts(raw: DataFrame, text: str = "tweets", emoticons: bool = False,
                 keys: list[str] = RAW_KEYS) -> DataFrame:
     """Rows with a text, as ``keys..., tweets`` holding the cleaned text."""
-    from polarity.functions.text import clean_text
-
     return valid_rows(raw, text).select(*keys, clean_text(F.col(text), emoticons).alias("tweets"))
 
 
@@ -139,10 +147,11 @@ def fit_sentiment(
     classes: int = 3,
     max_iter: int = 100,
     tol: float = 1e-6,
+    reg: float = 0.0,
 ) -> SentimentModel:
     """Fit the three-class logistic model on the hashed words of ``text``."""
     examples = spec.featurize(train.select(F.col(label).alias("label"), text), text, "features")
-    classifier = fit_classifier(examples, classes=classes, max_iter=max_iter, tol=tol)
+    classifier = fit_classifier(examples, classes=classes, max_iter=max_iter, tol=tol, reg=reg)
     return SentimentModel(classifier, spec)
 
 
@@ -153,6 +162,11 @@ def score(model: SentimentModel, rows: DataFrame, keys: list[str], label: str =
     return scored.select(*keys, F.col("__label").cast("double").alias("label"), "prediction")
 
 
+def training_side(labelled: DataFrame, label: str = "label", train_weight: float = 0.7, seed: int = 11) -> DataFrame:
+    """The usable rows that ``classify_holdout`` learns from."""
+    return usable_labelled(labelled, label).where(split_u(F.col("id"), seed) < train_weight)
+
+
 def classify_holdout(
     labelled: DataFrame,
     label: str = "label",
@@ -197,14 +211,109 @@ def cluster_then_classify(
     return Report(model, score(model, test, RAW_KEYS))
 
 
-def latest_posts(raw: DataFrame) -> DataFrame:
-    """The latest fetch of each post, ``tweet_id, fetched_at, user_id, tweets``, unless its text is null.
+@dataclass
+class Tuning:
+    """Cross-validated scores of several penalties and the model refitted with the best one."""
+
+    scored: DataFrame  # id, penalty, fold, label, prediction
+    accuracy: dict[float, float]  # by penalty
+    penalty: float
+    model: SentimentModel
+
+
+def tune_classifier(
+    labelled: DataFrame,
+    penalties: Sequence[float] = PENALTIES,
+    folds: int = 5,
+    label: str = "label",
+    n: int = 10000,
+    seed: int = 11,
+) -> Tuning:
+    """Score every usable row by models that never saw its ``id``, once for each penalty.
+
+    The fold follows from ``id`` alone, so copies of a row stay together.  The
+    most accurate penalty, the smallest of equals, is fitted to all usable rows.
+    """
+    spec = FeatureSpec(n=n, mode="raw")
+    fold = F.floor(split_u(F.col("id"), seed) * folds).cast("int")
+    rows = materialize(usable_labelled(labelled, label).select(
+        "id", fold.alias("fold"), F.col(label).cast("double").alias("label"), "tweets"), "folds")
+    scored = []
+    for k in range(folds):
+        train, test = rows.where(F.col("fold") != k), rows.where(F.col("fold") == k)
+        for penalty in penalties:
+            predicted = fit_sentiment(train, spec, reg=penalty).predict(test)
+            scored.append(predicted.select("id", F.lit(float(penalty)).alias("penalty"), "fold", "label", "prediction"))
+    result = materialize(reduce(DataFrame.unionByName, scored), "tuning")
+    right = result.groupBy("penalty").agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+    accuracy = {r.penalty: r.accuracy for r in right.orderBy("penalty").collect()}
+    best = max(accuracy, key=accuracy.get)
+    return Tuning(result, accuracy, best, fit_sentiment(rows, spec, reg=best))
+
+
+def compare_cluster_counts(raw: DataFrame, counts: Sequence[int] = range(2, 9), n: int = 2000, seed: int = 11) -> DataFrame:
+    """Cluster the raw posts as ``pseudo_label`` does, once for each number of clusters, and measure each fit.
+
+    Returns one row per count: ``k, cost, silhouette, sizes, centers`` (see
+    ``measure_clusters``).  The posts are cleaned and hashed once.
+    """
+    vectors = placed_vectors(clean_posts(raw), FeatureSpec(n=n, mode="chars"), RAW_KEYS)
+    try:
+        rows = [(k, *measure_clusters(vectors, k, seed)) for k in counts]
+    finally:
+        vectors.unpersist()
+    return raw.sparkSession.createDataFrame(
+        rows, "k int, cost double, silhouette double, sizes array<bigint>, centers array<array<double>>")
+
+
+def latest_fetches(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``tweet_id, fetched_at`` and ``columns`` of the latest fetch of each post.
 
     The aggregate combines map-side, so a post fetched very often moves as one row per task.
     """
     latest = raw.groupBy("tweet_id").agg(
-        F.max("fetched_at").alias("fetched_at"), F.max_by(F.struct("user_id", "tweets"), "fetched_at").alias("post"))
-    return latest.select("tweet_id", "fetched_at", "post.*").where("tweets IS NOT NULL")
+        F.max("fetched_at").alias("fetched_at"), F.max_by(F.struct(*columns), "fetched_at").alias("post"))
+    return latest.select("tweet_id", "fetched_at", "post.*")
+
+
+def latest_posts(raw: DataFrame, columns: Sequence[str] = ("user_id",)) -> DataFrame:
+    """The latest fetch of each post with its ``tweets`` and ``columns``, unless its text is null."""
+    return latest_fetches(raw, [*columns, "tweets"]).where("tweets IS NOT NULL")
+
+
+def reply_sentiment(raw: DataFrame, model: SentimentModel, classes: int = 3) -> DataFrame:
+    """How each author is answered: ``user_id, n_replies`` and the replies of each predicted class.
+
+    Replies to posts that ``raw`` lacks count for the author null.  They are
+    counted per answered post before the join, so a post that draws very many
+    replies is one row there.
+    """
+    replies = model.predict(latest_posts(raw, ["reply_to"]).where("reply_to IS NOT NULL"))
+    names = ["n_replies", *(f"n_{c}" for c in range(classes))]
+    answered = replies.groupBy("reply_to").agg(
+        F.count("*").alias("n_replies"), *[F.count_if(F.col("prediction") == c).alias(f"n_{c}") for c in range(classes)])
+    authors = latest_fetches(raw, ["user_id"]).select(F.col("tweet_id").alias("reply_to"), "user_id")
+    return answered.join(authors, "reply_to", "left").groupBy("user_id").agg(*[F.sum(c).alias(c) for c in names])
+
+
+def vocabulary_drift(raw: DataFrame, train: DataFrame) -> DataFrame:
+    """How much of each UTC day's wording is missing from the texts of ``train``.
+
+    Returns ``day, n_posts, n_words, n_unseen`` (words not in ``train``, repeats
+    counted) and ``n_blind`` (posts without any known word).  Each post counts
+    once, by its latest fetch.
+    """
+    # Written first, so that Spark knows the size of what it joins.
+    known = materialize(train.select(F.explode(tokenize(F.col("tweets"))).alias("word")).distinct(), "known-words")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    posts = latest_posts(raw, ["created_at"]).select("tweet_id", day.alias("day"), clean_text(F.col("tweets")).alias("text"))
+    words = posts.select("tweet_id", "day", F.explode_outer(
+        F.when(F.col("text") != "", tokenize(F.col("text")))).alias("word"))
+    marked = words.join(known.withColumn("known", F.lit(True)), "word", "left")
+    by_post = marked.groupBy("tweet_id", "day").agg(F.count("word").alias("words"), F.count("known").alias("seen"))
+    return by_post.groupBy("day").agg(
+        F.count("*").alias("n_posts"), F.sum("words").alias("n_words"),
+        F.sum(F.col("words") - F.col("seen")).alias("n_unseen"), F.count_if(F.col("seen") == 0).alias("n_blind"))
 
 
 def author_shares(scored: DataFrame, classes: int = 3) -> DataFrame:

@@ -415,6 +415,11 @@ def kmeans_pmml_export(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).select(F.col("value").alias("pmml"))
 
 
+def compare_cluster_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Fits of 2 to 8 clusters to the raw posts, with cost, silhouette, sizes and centres."""
+    return jobs.compare_cluster_counts(spread(_raw(spark, base)))
+
+
 def cluster_words(spark: SparkSession, base: str) -> DataFrame:
     """Labelled posts grouped into three clusters by their raw hashed words."""
     fit = jobs.cluster_words(spread(_labelled(spark, base)))
@@ -486,6 +491,21 @@ def user_sentiment_share(spark: SparkSession, base: str) -> DataFrame:
     return jobs.author_shares(_latest_scores(spark, base))
 
 
+def reply_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """How each author is answered: the predicted classes of the replies to the author's posts."""
+    return jobs.reply_sentiment(_raw(spark, base), _primary(spark, base).model.on_raw_text())
+
+
+def vocabulary_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Day by day, how many words of the raw posts the hold-out classifier never saw in training."""
+    return jobs.vocabulary_drift(_raw(spark, base), jobs.training_side(_labelled(spark, base)))
+
+
+def tune_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Every usable labelled post scored once per penalty by a model that never saw it."""
+    return jobs.tune_classifier(_labelled(spark, base)).scored
+
+
 def write_predictions(spark: SparkSession, base: str) -> DataFrame:
     """The hold-out predictions written as JSON Lines and read back."""
     scored = _primary(spark, base).scored

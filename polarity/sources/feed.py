@@ -15,6 +15,8 @@ messages go to the quarantine with a reason (``null_value``, ``malformed`` or
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -166,5 +168,6 @@ def infer_value_schema(messages: DataFrame) -> DataFrame:
         F.make_valid_utf8(F.col("value").cast("string")).alias("value"))
     values.write.mode("error").option("lineSep", RECORD_SEPARATOR).text(path)
     schema = spark.read.option("lineSep", RECORD_SEPARATOR).json(path).schema
-    rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
+    # Spark gives integers beyond 64 bits a decimal type; as a field's kind they are integers like others.
+    rows = [(i, f.name, re.sub(r"decimal\(\d+,0\)", "bigint", f.dataType.simpleString())) for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(rows, "position int, name string, type string")

@@ -2,8 +2,8 @@
 
 The source is Kafka in production (``feed_stream(spark, kafka={...})``) or a
 folder where Parquet files of messages land (``feed_stream(spark, path)``);
-both give the Kafka columns of ``MESSAGE_SCHEMA``.  Every job is stateless
-per message, checkpoints its progress and writes with an exactly-once sink,
+both give the Kafka columns of ``MESSAGE_SCHEMA``.  Every job
+checkpoints its progress and writes with an exactly-once sink,
 so it can be stopped and restarted at any point without losing or repeating
 a message:
 
@@ -14,12 +14,13 @@ a message:
 - ``clean``: cleaned texts of valid messages.
 - ``score``: sentiment predictions with a saved ``SentimentModel``.
 - ``assign``: cluster ids with a saved ``ClusterModel``.
+- ``hourly_sentiment``: hourly counts of predicted classes, each post once.
 
-The last three use Spark's file sink, whose commit log makes appends exactly
+``clean``, ``score`` and ``assign`` use Spark's file sink, whose commit log makes appends exactly
 once; read the tables back with ``read_sink``.
 
-Late messages are kept: nothing here aggregates over event time, so no
-watermark is needed and no state grows.
+Late messages are kept, so no job has a watermark.  Only ``hourly_sentiment``
+has state: one digest per post and one row per hour.
 """
 
 from __future__ import annotations
@@ -114,7 +115,7 @@ def score(messages: DataFrame, model_path: str, table: str, checkpoint: str,
           available_now: bool = True) -> StreamingQuery:
     """Stream one sentiment prediction per valid message with a text."""
     spark = messages.sparkSession
-    model = SentimentModel.load(spark, model_path)
+    model = SentimentModel.load(spark, model_path).on_raw_text()
     scored = model.predict(posts_with_text(messages))
     return _start(scored.select("topic", "partition", "offset", "tweet_id", "prediction"),
                   table, checkpoint, available_now)
@@ -130,6 +131,38 @@ def assign(messages: DataFrame, model_path: str, table: str, checkpoint: str,
                   table, checkpoint, available_now)
 
 
+def hourly_sentiment(messages: DataFrame, model_path: str, table: str, checkpoint: str,
+                     available_now: bool = True, classes: int = 3) -> StreamingQuery:
+    """Keep the number of posts of each predicted class up to date for every UTC hour they were written in.
+
+    Messages with the same value are one post that was sent again and count
+    once.  A post may arrive at any time after its hour, so the digest of every
+    post is kept; use the RocksDB state store for topics that outgrow memory.
+    Each micro-batch writes all hours into a folder named after the batch id,
+    which a replay replaces; ``read_hourly`` takes the latest one.
+    """
+    model = SentimentModel.load(messages.sparkSession, model_path).on_raw_text()
+    once = messages.withColumn("digest", F.sha2("value", 256)).dropDuplicates(["digest"])
+    posts = valid_messages(parse_messages(once)).where("tweets IS NOT NULL AND created_at IS NOT NULL")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 3600) * 3600).alias("hour")
+    counts = model.predict(posts).groupBy(hour).agg(
+        F.count("*").alias("n_posts"), *[F.count_if(F.col("prediction") == c).alias(f"n_{c}") for c in range(classes)])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
+
+    writer = counts.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def read_hourly(spark: SparkSession, table: str) -> DataFrame:
+    """The hourly counts after the latest micro-batch that ``hourly_sentiment`` wrote."""
+    rows = spark.read.parquet(table)
+    latest = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    return rows.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)
+
+
 def read_sink(spark: SparkSession, table: str) -> DataFrame:
     """A file-sink table; Spark reads only the files its commit log lists."""
     return spark.read.parquet(table)
