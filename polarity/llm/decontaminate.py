@@ -90,8 +90,8 @@ def document_frequencies(docs: DataFrame, terms: dict[bytes, int]) -> np.ndarray
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts[[terms[w] for w in terms.keys() & set(plain_words(text))]] += 1
+            for text in batch.column(0):
+                counts[[terms[w] for w in terms.keys() & set(plain_words(text.as_py()))]] += 1
             counts[-1] += batch.num_rows
         seen = np.nonzero(counts)[0]
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[seen])], ["term", "n"])
@@ -209,9 +209,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                out = [(doc, shared.value.items[n].item_id, *scores)
-                       for doc, text in zip(*(c.to_pylist() for c in batch.columns))
-                       for n, scores in match_document(text, shared.value).items()]
+                out = [(doc.as_py(), shared.value.items[n].item_id, *scores)
+                       for doc, text in zip(*batch.columns)
+                       for n, scores in match_document(text.as_py(), shared.value).items()]
                 columns = list(zip(*out)) or [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.float64()] * 3)],

@@ -58,7 +58,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = b"".join(fingerprint(text, shingle_words) for text in batch.column(1).to_pylist())
+            marks = b"".join(fingerprint(text.as_py(), shingle_words) for text in batch.column(1))
             bits = np.frombuffer(marks, ">i8").astype(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits)], ["doc_id", "bits"])
 

@@ -171,10 +171,8 @@ def tokenizer(path: str) -> Callable[[str], bytes]:
     from tokenizers.pre_tokenizers import ByteLevel
 
     model = Tokenizer.from_file(path)
-    settings = json.loads(model.to_str())
-    split = settings["pre_tokenizer"] or {}
-    by_word = (split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
-               and not settings["normalizer"])
+    split = model.pre_tokenizer
+    by_word = isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space and model.normalizer is None
     # The same vocabulary for a space and letters, which need no further splitting.
     letters = Tokenizer.from_file(path)
     letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
