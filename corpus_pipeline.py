@@ -18,6 +18,18 @@ from polarity.llm.simhash import near_duplicates
 from polarity.llm.token_store import read_tokens, write_tokens
 from polarity.sources.tables import materialize, read_table
 
+# The Python workers keep what other stages need too, so they remember fewer words than for tokenising alone.
+MEMO_WORDS = 50_000
+# Rows are whole texts; Spark's 10,000 a batch would be held several times over in each executor.
+BATCH_ROWS = 500
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Send at most ``BATCH_ROWS`` rows at once to Python workers, from now on in this session."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, BATCH_ROWS)
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the doc_ids of ``dropped``, which is written first so that its size decides the join."""
@@ -26,17 +38,20 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; documents without text go with them if it says so."""
+    _limit_batches(spark)
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return score_quality(docs, model, carry=docs.columns).where(F.col("score") >= GOOD_FROM).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near duplicates."""
+    _limit_batches(spark)
     return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
 
 
 def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
+    _limit_batches(spark)
     return _without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
@@ -47,7 +62,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files and return where each document lies in them."""
-    return read_tokens(write_tokens(docs, vocabulary_path(), END_ID))
+    _limit_batches(spark)
+    return read_tokens(write_tokens(docs, vocabulary_path(), END_ID, memo_words=MEMO_WORDS))
 
 
 STAGES = [

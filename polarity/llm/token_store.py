@@ -38,7 +38,7 @@ from polarity.sources.tables import materialize, new_output_dir
 SEGMENT_IDS = 1 << 20
 RANK_BITS = 512
 MAGIC = b"DACT"
-MEMO_WORDS = 200_000  # about 50 MB in each Python worker, which keeps them between tasks
+MEMO_WORDS = 200_000  # 50 MB in each Python worker, which keeps them between tasks
 # A space between other white space, or at the end after some, belongs to a longer piece; U+001C to
 # U+001F are white space to Python only.
 _UNSAFE = re.compile(r"\s \s|\s \Z|[\x1c-\x1f]")
@@ -157,13 +157,13 @@ class TokenFile:
 
 
 @lru_cache(maxsize=2)
-def tokenizer(path: str) -> Callable[[str], bytes]:
+def tokenizer(path: str, memo_words: int = MEMO_WORDS) -> Callable[[str], bytes]:
     """A function that encodes a text to little-endian unsigned 32-bit ids.
 
     The ids are those of the tokenizers library for the whole text, without
     special tokens around it.  A byte-level vocabulary never merges across the
     start of a word or from letters into punctuation, so the ids of words seen
-    before are kept in memory; texts with unusual white space and other kinds of
+    before, up to ``memo_words``, are kept in memory; texts with unusual white space and other kinds of
     vocabulary are encoded in one go.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -205,22 +205,24 @@ def tokenizer(path: str) -> Callable[[str], bytes]:
         if None in ids:
             new = encode_words([w for w, known in zip(words, ids) if known is None])
             ids = [new[w] if known is None else known for w, known in zip(words, ids)]
-            if len(memo) < MEMO_WORDS:
+            if len(memo) < memo_words:
                 memo.update(new)
-            if len(tails) > MEMO_WORDS // 10:
+            if len(tails) > memo_words // 10:
                 tails.clear()
         return raw([first])[0] + b"".join(ids)
 
     return encode
 
 
-def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None) -> DataFrame:
+def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None,
+                 memo_words: int = MEMO_WORDS) -> DataFrame:
     """Encode the whole texts of ``docs`` and write them in ascending doc_id order.
 
     Every document ends with ``end_id``.  Returns the manifest, one row per
     file: ``file, first_id, documents, ids, start`` (ids in the files before
     it).  Only files in the manifest count: a task that is repeated leaves a
-    file under another name behind.
+    file under another name behind.  Python workers remember the ids of up to
+    ``memo_words`` words: fewer take less memory and more time.
 
     A null text is empty, so it gives the end id alone; null doc_ids come first,
     rows with the same doc_id stay next to each other.  An empty table gives an
@@ -233,7 +235,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str
         "mark", F.xxhash64("text")).repartitionByRange("doc_id", "mark").sortWithinPartitions("doc_id", "mark")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = tokenizer(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encode, end = tokenizer(tokenizer_file, memo_words), np.array([end_id], "<u4").tobytes()
         system, inner = open_filesystem(folder)
         writer, first, path = None, (None, None), f"{uuid.uuid4().hex}.dac"
         for batch in batches:
