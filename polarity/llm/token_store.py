@@ -38,7 +38,7 @@ from polarity.sources.tables import materialize, new_output_dir
 SEGMENT_IDS = 1 << 20
 RANK_BITS = 512
 MAGIC = b"DACT"
-MEMO_WORDS = 200_000  # 50 MB in each Python worker, which keeps them between tasks
+MEMO_WORDS = 1_000_000  # about 250 MB in each Python worker, which keeps them between tasks
 # A space between other white space, or at the end after some, belongs to a longer piece; U+001C to
 # U+001F are white space to Python only.
 _UNSAFE = re.compile(r"\s \s|\s \Z|[\x1c-\x1f]")
