@@ -3,8 +3,8 @@
 The benchmark's items are cut into passages of ``WINDOW`` words and weighted by
 TF-IDF, with document frequencies counted over the whole corpus.  A randomised
 SVD gives the latent space.  Every document is cut the same way at every
-``STRIDE``-th word; windows near a passage are candidates, and a candidate
-counts if its longest common word subsequence with the item is long enough, or
+``STRIDE``-th word; windows near a passage are candidates, unless too few of the
+item's words are around for a match, and a candidate counts if its longest common word subsequence with the item is long enough, or
 somewhat shorter but with the item's answer in it.
 
 Items are taken in blocks of bounded size, each against all documents.
@@ -29,9 +29,9 @@ MIN_ITEM_WORDS = 8
 BLOCK_ITEMS = 1_000
 LATENT = 128
 POWER_ROUNDS = 3
-MIN_SHARE, MIN_COSINE = 0.5, 0.6
+MIN_COSINE = 0.6
 VERBATIM, PARAPHRASE, ANSWER = 0.8, 0.6, 0.8
-_TASKS, _AT_ONCE = 4, 256
+_TASKS, _AT_ONCE = 4, 64
 _SENTENCE = re.compile(rb"[.?!\n]+")
 
 
@@ -50,11 +50,18 @@ class Index:
 
     items: list[Item]
     terms: dict[bytes, int]
-    weight: np.ndarray  # inverse document frequency by term; the last is for all other words
+    codes: np.ndarray  # terms of all items' words, one item after the other
+    first: np.ndarray  # where each item begins in codes
     space: np.ndarray  # terms x dimensions, weighted; the last row is zero, for all other words
     passages: np.ndarray  # passages x dimensions, of length 1
     owner: np.ndarray  # item and word offset of each passage
-    least: float  # squared weight of the lightest passage
+
+    def possible(self, codes: np.ndarray) -> np.ndarray:
+        """Which items can have a common subsequence of ``PARAPHRASE`` of their length with these words, by the words alone."""
+        seen = np.zeros(len(self.terms) + 1, np.int32)
+        seen[codes] = 1
+        length = np.diff(self.first, append=len(self.codes))
+        return np.add.reduceat(seen[self.codes], self.first) >= PARAPHRASE * length - 1e-6
 
 
 def as_item(item_id: int | None, text: bytes) -> Item:
@@ -129,22 +136,27 @@ def build_index(docs: DataFrame, items: list[Item]) -> Index:
     """The index of one block of items, weighted by how rare their words are in ``docs``."""
     terms = {w: i for i, w in enumerate(sorted({w for item in items for w in item.words}))}
     counts = document_frequencies(docs, terms)
-    weight = np.log((counts[-1] + 2) / (np.append(counts[:-1], 0) + 1))
-    owner, rows, mass = [], [], []
-    for k, item in enumerate(items):
-        codes = np.array([terms[w] for w in item.words])
+    weight = np.log((counts[-1] + 2) / (counts[:-1] + 1))
+    owner, rows = [], []
+    coded = [np.array([terms[w] for w in item.words]) for item in items]
+    for k, codes in enumerate(coded):
         for start in window_starts(len(codes), WINDOW // 2).tolist():
             term, n = np.unique(codes[start:start + WINDOW], return_counts=True)
             tfidf = n * weight[term]
             owner.append((k, start))
-            mass.append(float((weight[codes[start:start + WINDOW]] ** 2).sum()))
             rows.append((term.tolist(), (tfidf / (np.linalg.norm(tfidf) or 1.0)).tolist()))
     passages = docs.sparkSession.createDataFrame(rows, "term array<int>, weight array<double>")
     space = latent_space(passages, len(terms)).astype(np.float32)
     placed = np.stack([np.array(w, np.float32) @ space[t] for t, w in rows])
     placed /= np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
-    space = np.vstack([space * weight[:-1, None], np.zeros(space.shape[1])]).astype(np.float32)
-    return Index(items, terms, weight, space, placed, np.array(owner), min(mass))
+    space = np.vstack([space * weight[:, None], np.zeros(space.shape[1])]).astype(np.float32)
+    first = np.cumsum([0, *map(len, coded[:-1])])
+    return Index(items, terms, np.concatenate(coded), first, space, placed, np.array(owner))
+
+
+def slack(item: Item) -> int:
+    """How many words before and after its expected place an item is looked for."""
+    return STRIDE + len(item.words) // 4
 
 
 def match_document(text: bytes | None, index: Index) -> dict[int, tuple[float, float, float]]:
@@ -156,27 +168,25 @@ def match_document(text: bytes | None, index: Index) -> dict[int, tuple[float, f
     other = len(index.terms)
     get = index.terms.get
     codes = np.array([get(w, other) for w in words])
-    square = index.weight[codes] ** 2
-    every, known = (np.append(0, np.cumsum(x)) for x in (square, square * (codes < other)))
     starts = window_starts(len(words), STRIDE)
-    ends = np.minimum(starts + WINDOW, len(words))
-    inside = known[ends] - known[starts]
-    # A window shares no more with a passage than the weight it has in the benchmark's words.
-    starts = starts[(inside >= MIN_SHARE * (every[ends] - every[starts])) & (inside >= MIN_SHARE * index.least)]
+    reach = max(len(item.words) + slack(item) for item in index.items)
     checked: dict[int, int] = {}
     codes = np.append(codes, np.full(WINDOW, other))
     for k in range(0, len(starts), _AT_ONCE):
-        part = codes[starts[k:k + _AT_ONCE, None] + np.arange(WINDOW)]
-        placed = index.space[part].sum(axis=1)
-        cosine = placed @ index.passages.T / np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
+        some = starts[k:k + _AT_ONCE]
+        # No item lies further than reach from a window that leads to it.
+        passages = np.nonzero(index.possible(codes[max(0, some[0] - reach):some[-1] + reach])[index.owner[:, 0]])[0]
+        if not len(passages):
+            continue
+        placed = index.space[codes[some[:, None] + np.arange(WINDOW)]].sum(axis=1)
+        cosine = placed @ index.passages[passages].T / np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
         for i, p in zip(*np.nonzero(cosine >= MIN_COSINE)):
-            number, offset = index.owner[p].tolist()
+            number, offset = index.owner[passages[p]].tolist()
             item, begin = index.items[number], int(starts[k + i]) - offset
             if checked.get(number) == begin or found.get(number, (0, 0, 0))[1] == 1:
                 continue
             checked[number] = begin
-            slack = STRIDE + len(item.words) // 4
-            near = words[max(0, begin - slack): begin + len(item.words) + slack]
+            near = words[max(0, begin - slack(item)): begin + len(item.words) + slack(item)]
             share = common_share(item.words, near)
             if share >= PARAPHRASE:
                 answer = common_share(item.words[-item.answer:], near)

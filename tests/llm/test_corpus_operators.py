@@ -164,6 +164,22 @@ def test_leaks_found_verbatim_and_reworded(spark, odd_docs):
     assert decontaminate.common_share([b"a", b"b", b"c", b"a"], [b"b", b"x", b"a"]) == 0.5
 
 
+def test_leaks_with_a_third_of_the_words_replaced_in_a_large_corpus(spark, monkeypatch):
+    # As if each of the benchmark's words were in 1% of ten million documents.
+    monkeypatch.setattr(decontaminate, "document_frequencies", lambda docs, terms: np.append(np.full(len(terms), 1e5), 1e7))
+    rng = random.Random(5)
+    vocabulary = [a + b for a in WORDS for b in WORDS]
+    texts = [" ".join(rng.choices(vocabulary, k=n)) + ". " + " ".join(rng.choices(vocabulary, k=5)) for n in [10, 11, 25, 40] * 5]
+    items = [decontaminate.as_item(i, text.encode()) for i, text in enumerate(texts)]
+    index = decontaminate.build_index(spark.range(1), items)
+    for i, item in enumerate(items):
+        words = list(item.words)
+        for at in rng.sample(range(len(words) - item.answer), len(words) // 3):
+            words[at] = b"outside%d" % at
+        text = b" ".join([prose(i, 203).encode(), *words, prose(i + 100, 90).encode()])
+        assert set(decontaminate.match_document(text, index)) == {i}
+
+
 @pytest.mark.parametrize("parts", [1, 11])
 def test_reshard_is_even_gapless_and_whole(spark, tmp_path, parts):
     docs = spark.createDataFrame([(i, prose(i, 3 + i % 90) if i % 50 else None, "a", 0.0) for i in range(900)], DOCS)
