@@ -2,7 +2,9 @@
 
 Two zstandard dictionaries are built, from good and from bad labelled texts.  A
 text that the good one compresses better resembles good text; the difference of
-the two sizes over their sum is turned into a probability.
+the two sizes over their sum is turned into a probability.  Texts are compressed
+in pieces, each on its own, since a dictionary helps only until the text's own
+beginning serves as well.
 """
 
 from __future__ import annotations
@@ -22,10 +24,15 @@ from polarity.llm.samples import training_sample
 
 MAX_TRAINING_ROWS = 16_000
 DICTIONARY_BYTES = 250_000
-SAMPLE_BYTES = 4_000
+PIECE_BYTES = 4_000
 LEVEL = 3
 
 
+def pieces(text: bytes) -> list[bytes]:
+    """The whole text in pieces of ``PIECE_BYTES``; an empty one is one piece."""
+    return [text[at:at + PIECE_BYTES] for at in range(0, len(text) or 1, PIECE_BYTES)]
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """A dictionary of good and of bad text, and the line from size difference to log-odds."""
@@ -41,7 +48,8 @@ class QualityModel:
                      for d in (self.good, self.bad))
 
         def difference(text: bytes | None) -> float:
-            a, b = len(good.compress(text or b"")), len(bad.compress(text or b""))
+            parts = pieces(text or b"")
+            a, b = (sum(len(x.compress(part)) for part in parts) for x in (good, bad))
             return (b - a) / (a + b)
 
         return difference
@@ -79,13 +87,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
     outside the held-out fold.
 
     Three quarters of the sample give the dictionaries (of each text up to
-    ``SAMPLE_BYTES`` from its middle), the rest the calibration.  The
+    ``PIECE_BYTES`` from its middle), the rest the calibration.  The
     driver receives two dictionaries and three numbers per row of the rest.
     """
     sample = training_sample(docs, labels, "quality", max_rows, even=True).withColumn("text", F.col("text").cast("binary"))
 
     def build(table: pa.Table) -> pa.Table:
-        texts = [t[max(0, (len(t) - SAMPLE_BYTES) // 2):][:SAMPLE_BYTES] for t in table.sort_by("mark")["text"].to_pylist() if t]
+        texts = [t[max(0, (len(t) - PIECE_BYTES) // 2):][:PIECE_BYTES] for t in table.sort_by("mark")["text"].to_pylist() if t]
         return pa.table({"label": table["label"][:1], "dictionary": [build_dictionary(texts)]})
 
     built = sample.where("mark % 4 > 0").groupBy("label").applyInArrow(build, "label int, dictionary binary").collect()
@@ -107,7 +115,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
 def score_quality(docs: DataFrame, model: QualityModel, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``carry`` of every row of ``docs`` in ``row``, and ``score``: the probability of good quality.
 
-    Whole texts are compressed.  Null and empty texts compress alike under both
+    Whole texts are compressed, piece by piece.  Null and empty texts compress alike under both
     dictionaries and get the score of no difference.
     """
 

@@ -231,6 +231,18 @@ def test_classifiers_on_held_out_labels(spark, odd_docs):
     assert quality.score_quality(docs, quality.fit_quality(docs, empty)).where("score = 0.5").count() == 1200
 
 
+def test_quality_of_long_texts_is_as_clear_as_of_short_ones():
+    def text(seed: int, words: list[str], n: int) -> bytes:
+        return " ".join(random.Random(seed).choices(words, k=n)).encode()
+
+    made = [[a + b + c for a in half for b in WORDS for c in WORDS] for half in (("x", "y"), ("q", "w"))]
+    model = quality.QualityModel(*(quality.build_dictionary([text(i, words, 400) for i in range(300)]) for words in made))
+    difference = model.measure()
+    for words, sign in zip(made, (1, -1)):
+        short, long = (sign * difference(text(1000, words, n)) for n in (400, 60_000))
+        assert long > 0.7 * short > 0
+
+
 def test_pipeline_keeps_columns_and_ids(spark):
     import corpus_pipeline
 
