@@ -31,9 +31,16 @@ SENSITIVE = {
     "credentials": 0.9, "token": 0.9, "apikey": 0.9, "private": 0.7, "signing": 0.6, "auth": 0.6, "bearer": 0.8,
     "cert": 0.5, "key": 0.6, "salt": 0.6, "pass": 0.8,
 }
-# name = literal; name: literal; "name": literal; name := literal; name => literal
+# str; &'static str; string | null; Dict[str, str]
+TYPE = (r"""(?:(?:&?'\w+|&?mut|dyn|readonly)[ \t]+)*"""
+        r"""(?:[\w.&*?:<>()\[\]]|'(?=\w+[ \t]*[,>])|[ \t]*\|[ \t]*|,[ \t]*(?=[^=\n]{0,80}[\])>])){1,120}""")
+# name = literal; name: literal; "name": literal; name := literal; name => literal; name: type = literal;
+# name string = literal; and after var or const, where either word can be the name, name type = literal
 PAIR = re.compile(
-    r"""(?<![\w.$-])(?P<name>[A-Za-z_$][\w.$-]*)["'\]]{0,2}[ \t]*(?::=|=>|[:=])(?![=:])[ \t]*"""
+    r"""(?<![\w.$-])(?:(?P<declared>var|const)[ \t]+)?(?P<name>[A-Za-z_$][\w.$-]*)["'\]]{0,2}"""
+    rf"""(?:[ \t]*:[ \t]*(?![ \t]){TYPE}(?=[ \t]*=[ \t]*["']|[ \t]+=[ \t])"""
+    r"""|[ \t]+(?:\*?string|\[\]byte|(?(declared)\*?(?P<other>[A-Za-z_][\w.]*)|(?!)))(?=[ \t]*=))?"""
+    r"""[ \t]*(?::=|=>|[:=])(?![=:])[ \t]*"""
     r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;#(){}\[\]]+))""")
 NAME = re.compile(r"[A-Za-z_$][\w.$-]*\Z")
 PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -48,23 +55,35 @@ def name_score(name: str) -> float:
 
 def randomness(value: str) -> float:
     """Bits per character over those of an even choice among 64, at most 1; 0 for fewer than 8 characters."""
-    if len(value) < 8 or " " in value:
+    if len(value) < 8:
         return 0.0
     n = len(value)
     return min(1.0, -sum(c / n * math.log2(c / n) for c in Counter(value).values()) / min(6.0, math.log2(n)))
 
 
+def assignments(text: str) -> Iterator[tuple[int, int, list[str], str, bool]]:
+    """``(start, end, names, value, is a name)`` of each assignment; in a chain, each name is the value of the one before."""
+    at = 0
+    while m := PAIR.search(text, at):
+        group = m.lastgroup or "bare"
+        (start, at), value = m.span(group), m[group]
+        if group == "bare" and value.endswith("=") and text[at:at + 1] in ("'", '"'):
+            value, at = value[:-1], at - 1
+        named = group == "bare" and bool(NAME.match(value))
+        yield start, at, [x for x in (m["name"], m["other"]) if x], value, named
+        if named:
+            at = start
+
+
 def literals(text: str) -> list[tuple[int, int, str, float]]:
     """``(start, end, name, score)`` of each assigned literal, under the most sensitive name that its value reaches."""
-    found: list[tuple[int, int, str, str]] = []
+    found: list[tuple[int, int, list[str], str]] = []
     alias: dict[str, list[str]] = {}
-    for m in PAIR.finditer(text):
-        group = m.lastgroup or "bare"
-        value = m[group]
-        if group == "bare" and NAME.match(value):
-            alias.setdefault(value, []).append(m["name"])
-        found.append((m.start(group), m.end(group), m["name"], value))
-    names = {name for _, _, name, _ in found}
+    for start, end, targets, value, named in assignments(text):
+        if named:
+            alias.setdefault(value, []).extend(targets)
+        found.append((start, end, targets, value))
+    names = {name for _, _, targets, _ in found for name in targets}
     reached: dict[str, str] = {}
 
     def most_sensitive(name: str) -> str:
@@ -80,13 +99,16 @@ def literals(text: str) -> list[tuple[int, int, str, float]]:
         return reached[name]
 
     out = []
-    for start, end, name, value in found:
+    for start, end, targets, value in found:
         if value in names and value in alias:
             continue  # a reference to another name, not a literal
         chance = randomness(value)
-        score = chance and name_score(most_sensitive(name)) * chance
+        if not chance:
+            continue
+        name = max(map(most_sensitive, targets), key=name_score)
+        score = name_score(name) * chance
         if score:
-            out.append((start, end, most_sensitive(name), score))
+            out.append((start, end, name, score))
     return out
 
 

@@ -111,6 +111,26 @@ def test_secrets(spark, odd_docs):
     assert all(r.findings == [] for r in secret_scan.scan_secrets(odd_docs).collect())
 
 
+@pytest.mark.parametrize("line, name", [  # made up, like the value
+    ('DB_PASSWORD: str = "{}"', "DB_PASSWORD"), ('const clientSecret: string = "{}"', "clientSecret"),
+    ('let api_token: &str = "{}";', "api_token"), ("static API_TOKEN: &'static str = \"{}\";", "API_TOKEN"),
+    ("password: Optional[str]='{}'", "password"), ('let authToken: string | null = "{}"', "authToken"),
+    ('var apiToken string = "{}"', "apiToken"), ('const apiToken config.Text = "{}"', "apiToken"),
+    ('\tapiToken string = "{}"', "apiToken"), ('const char *password = "{}";', "password"),
+    ('db_password = fallback = "{}"', "db_password"), ('fallback=db_password="{}"', "db_password"),
+    ('const char *fallback = "{}";\ndb_password = fallback;', "db_password"), ("secret: {}= # padded", "secret")])
+def test_secrets_in_declarations_and_chains(line, name):
+    value = "q7Zk2mX9vB4tR8wL"
+    text = 'colour: str = "dark-blue-grey"\n' + line.format(value)
+    found = [f for f in secret_scan.find_secrets(text) if f["kind"] == "literal"]
+    assert [(text[f["start"]:f["end"]].rstrip("="), f["name"]) for f in found] == [(value, name)]
+
+
+def test_secrets_with_spaces():
+    text = 'db_passphrase = "seven quick foxes juggle"\ntitle = "seven quick foxes juggle"'  # made up
+    assert [(f["kind"], f["start"], f["end"]) for f in secret_scan.find_secrets(text)] == [("literal", 17, 41)]
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((40, 16))
