@@ -7,9 +7,11 @@ words are marked for training.  All of it is DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from polarity.sources.tables import materialize
+
 PART_TURNS = 512
 SYSTEM = "system"
 UNNAMED = "unknown"
@@ -25,6 +27,26 @@ def _render(message: Column, speaker: Column) -> Column:
                     header.alias("header"), (role == "assistant").alias("train"))
 
 
+def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Distinct ``rows`` with ``part``: their place in the dialogue's order over ``part_turns``.
+
+    Rows are sorted over all tasks, so a dialogue may run through many of them;
+    each task's rows are numbered on their own, after the dialogue's rows in earlier tasks.
+    """
+    order = ["conv_id", "turn", "name", "text"]
+    # Written, since the bounds between tasks are sampled and could differ in a second run.
+    placed = materialize(rows.distinct().repartitionByRange(*order).sortWithinPartitions(*order).select(
+        *order, F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("at")), "turns")
+    earlier = Window.partitionBy("conv_id").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    # At most one dialogue goes on in each task.
+    before = placed.groupBy("conv_id", "task").agg(F.count("*").alias("n")).select(
+        F.col("conv_id").alias("begun"), F.col("task").alias("later"), F.sum("n").over(earlier).alias("before")).where("before > 0")
+    number = F.row_number().over(Window.partitionBy("conv_id", "task").orderBy("at")) - 1
+    return placed.withColumn("number", number).join(
+        F.broadcast(before), (F.col("task") == F.col("later")) & F.col("conv_id").eqNullSafe(F.col("begun")), "left").select(
+        *order, F.floor((F.col("number") + F.coalesce("before", F.lit(0))) / part_turns).cast("long").alias("part"))
+
+
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Render every dialogue of ``turns`` (conv_id, turn, role, text) once per participant.
 
@@ -33,9 +55,9 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     dialogue) and ``mask`` (start and end, in characters of ``text``, of what is
     to be learnt: the speaker's own words and the closing marker).
 
-    A part holds the turns numbered ``part * part_turns`` up to the next
-    multiple, so that an endless dialogue is never gathered in one place; up to
-    ``part_turns`` turns a dialogue is one row per speaker.  The participants
+    A part holds the messages from place ``part * part_turns`` up to the next
+    multiple, whatever their turns' numbers, so that an endless dialogue is never gathered in one place; up to
+    ``part_turns`` messages a dialogue is one row per speaker.  The participants
     are those of the whole dialogue.
 
     Messages are ordered by turn, then role, then text; exact repeats count
@@ -45,14 +67,13 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     null turn comes first, and rows with a null conv_id form one dialogue.
     Other columns are ignored.
     """
-    rows = turns.select(
+    rows = _in_parts(turns.select(
         "conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit(UNNAMED)).alias("name"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("long").alias("part"))
+        F.coalesce("text", F.lit("")).alias("text")), part_turns)
     people = rows.groupBy(F.col("conv_id").alias("dialogue")).agg(
         F.array_sort(F.collect_set(F.when(F.col("name") != SYSTEM, F.col("name")))).alias("speakers"))
     parts = rows.groupBy("conv_id", "part").agg(
-        F.array_sort(F.collect_set(F.struct("turn", "name", "text"))).alias("turns"))
+        F.array_sort(F.collect_list(F.struct("turn", "name", "text"))).alias("turns"))
     # array_sort puts nulls inside a struct first, as the order of turns needs.
     views = parts.join(people, F.col("conv_id").eqNullSafe(F.col("dialogue"))).select(
         "conv_id", "part", "turns", F.explode_outer("speakers").alias("speaker"))

@@ -46,6 +46,18 @@ def test_perspectives_mask_only_the_speaker(spark):
     assert by[3, None].mask == []
 
 
+def test_perspectives_cut_dialogues_whose_turns_repeat(spark):
+    turns = [(conv, turn, "ab"[k % 2], f"{k:03}") for conv in (None, 1) for turn in (None, 0, 7) for k in range(50)]  # made up
+    frame = spark.createDataFrame(turns + [(2, 900, "a", "late")], "conv_id long, turn long, role string, text string")
+    rows = perspectives.rotate_perspectives(frame.repartition(5), part_turns=16).collect()
+    assert [(r.part, len(r.messages)) for r in rows if r.conv_id == 2] == [(0, 1)]
+    for conv in (None, 1):
+        for speaker in "ab":
+            parts = sorted((r.part, [m.content for m in r.messages]) for r in rows if (r.conv_id, r.speaker) == (conv, speaker))
+            assert [(part, len(x)) for part, x in parts] == [(i, 16) for i in range(9)] + [(9, 6)]
+            assert [x for _, part in parts for x in part] == [f"{k:03}" for _ in range(3) for k in [*range(0, 50, 2), *range(1, 50, 2)]]
+
+
 def test_simhash_groups_equal_brute_force(spark):
     rng = random.Random(4)
     marks = [rng.getrandbits(64) for _ in range(60)]
