@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polarity.llm.collocations import mine_collocations
 from polarity.llm.decontaminate import find_leaks
 from polarity.llm.embeddings import near_vectors
+from polarity.llm.licenses import FIXED_NOTICES, scan_licenses
 from polarity.llm.mixing import repetitions
 from polarity.llm.perspectives import rotate_perspectives
 from polarity.llm.quality import fit_quality, score_quality
@@ -100,3 +102,19 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     scores = score_quality(docs, fit_quality(docs, read_table(spark, base, "labels")))
     return scores.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "score",
                          (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def license_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Which licences each document names, where the fixed notices stand, and how far its use is restricted."""
+    fixed = F.filter("statements", lambda s: (s["kind"] == "notice") & s["phrase"].isin(*FIXED_NOTICES))
+    labels = lambda c: F.array_join(F.array_sort(F.array_distinct(F.flatten(F.transform(c, lambda s: s["labels"])))), ",")
+    return scan_licenses(read_table(spark, base, "documents")).withColumn("fixed", fixed).select(
+        "doc_id", "n_words", F.size("fixed").cast("long").alias("n_base"),
+        F.array_min("fixed.word").alias("first_word"), F.array_max("fixed.word").alias("last_word"),
+        labels(F.col("fixed")).alias("base_labels"), labels(F.col("statements")).alias("labels"),
+        F.col("restriction").alias("score"))
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """Each language's best collocations of two and three words."""
+    return mine_collocations(read_table(spark, base, "documents"))
