@@ -34,7 +34,7 @@ SCALE = 1_000_000
 NO_LANGUAGE = "und"
 
 SLOTS = 1 << 24
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 SALTS = 16
 # What a phrase may do: begin a longer one, end a longer one, be replaced by a longer one.
 BEGINS, ENDS, REPLACED = 1, 2, 4
