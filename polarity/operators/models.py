@@ -17,9 +17,12 @@ import json
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,13 +143,17 @@ def fit_classifier(
     label: str = "label",
     features: str = "features",
 ) -> LogisticRegressionModel:
-    """Multinomial logistic regression by L-BFGS, without intercept; ``reg`` weighs the squared coefficients."""
+    """Multinomial logistic regression by L-BFGS, without intercept.
+
+    The loss is the mean negative log-likelihood plus ``reg`` times the sum of the squared coefficients.
+    """
     kept, train = iteration_input(
         examples.select(class_label(F.col(label), classes), F.col(features).alias("features")))
     lr = LogisticRegression(
         family="multinomial",
         fitIntercept=False,
-        regParam=reg,
+        regParam=2 * reg,  # Spark halves it
+        standardization=not reg,  # with a penalty, scaling would weigh each coefficient by its feature's spread
         maxIter=max_iter,
         tol=tol,
         featuresCol="features",
@@ -165,11 +172,36 @@ def fit_kmeans(
     tol: float = 1e-4,
     seed: int = 11,
     features: str = "features",
+    weight: str | None = None,
 ) -> KMeansModel:
-    """Euclidean k-means with k-means|| seeding."""
+    """Euclidean k-means with k-means|| seeding; a row counts ``weight`` times.
+
+    Fewer than two different vectors cannot be divided.  The model then has that
+    vector (the zero vector, if there are no rows) as its first centre and
+    another one that no row is near.
+    """
     km = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol=features,
                 predictionCol="__cluster", initMode="k-means||")
-    return km.fit(vectors.select(features))
+    mark = F.xxhash64(features)
+    low, high = vectors.agg(F.min(mark), F.max(mark)).first()
+    if low == high:
+        first = vectors.select(features).first()
+        only = first[0].toArray() if first else np.zeros(1)
+        pair = vectors.sparkSession.createDataFrame([(DenseVector(only),), (DenseVector(only + 1),)], [features])
+        return km.setK(2).fit(pair.coalesce(1))
+    if weight:
+        km = km.setWeightCol(weight)
+    return km.fit(vectors.select(features, *([weight] if weight else [])))
+
+
+def classify(classifier: LogisticRegressionModel, vectors: DataFrame, features: str = "features",
+             output: str = "prediction", probabilities: str | None = None) -> DataFrame:
+    """Add the most likely class of each vector and, if named, the probabilities of all classes as an array."""
+    model = classifier.copy().setFeaturesCol(features).setPredictionCol(output)
+    scored = model.setRawPredictionCol("__raw").setProbabilityCol("__probability").transform(vectors)
+    if probabilities:
+        scored = scored.withColumn(probabilities, vector_to_array("__probability"))
+    return scored.drop("__raw", "__probability")
 
 
 @dataclass
@@ -179,13 +211,14 @@ class SentimentModel:
     classifier: LogisticRegressionModel
     spec: FeatureSpec
 
-    def predict(self, df: DataFrame, text: str = "tweets", output: str = "prediction") -> DataFrame:
-        """Add the most likely class as a double; rows with a null text must be removed first."""
+    def predict(self, df: DataFrame, text: str = "tweets", output: str = "prediction",
+                probabilities: str | None = None) -> DataFrame:
+        """Add the most likely class as a double; rows with a null text must be removed first.
+
+        ``probabilities`` names an array column to add with the probability of each class.
+        """
         feats = self.spec.featurize(df, text, "__features")
-        model = self.classifier.copy()
-        model.setFeaturesCol("__features").setPredictionCol(output)
-        model.setRawPredictionCol("__raw").setProbabilityCol("__probability")
-        return model.transform(feats).drop("__features", "__raw", "__probability")
+        return classify(self.classifier, feats, "__features", output, probabilities).drop("__features")
 
     def on_raw_text(self, emoticons: bool | None = None) -> "SentimentModel":
         """The same model, scoring raw posts through the cleaner."""
@@ -329,26 +362,33 @@ def reorder_centres(spark: SparkSession, kmeans: KMeansModel, numbering: list[in
 def placed_vectors(df: DataFrame, spec: FeatureSpec, order: list[str], text: str = "tweets") -> DataFrame:
     """``df`` with the vectors of ``text`` in ``__features``, persisted (memory and disk) for a k-means fit.
 
-    Seeding depends on how rows are placed, so they are placed by their
+    Equal rows are merged before they are moved, with their number in ``__copies``;
+    ``with_copies`` brings them back.  Seeding depends on how rows are placed, so they are placed by their
     ``order`` key in a number of partitions that follows from the row count: the
     clusters do not change with cores or input files.
     """
+    merged = df.groupBy(*df.columns).agg(F.count("*").cast("double").alias("__copies"))
     parts = max(MIN_KMEANS_PARTS, math.ceil(df.count() / ROWS_PER_TASK_KMEANS))
-    placed = df.repartition(parts, *order).sortWithinPartitions(*order)
+    placed = merged.repartition(parts, *order).sortWithinPartitions(*order)
     return spec.featurize(placed, text, "__features").persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def with_copies(merged: DataFrame) -> DataFrame:
+    """The rows of ``placed_vectors``, each as often as it occurred."""
+    return merged.withColumn("__copies", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int")))).drop("__copies")
+
+
 def measure_clusters(
     vectors: DataFrame, k: int, seed: int = 11, features: str = "__features",
 ) -> tuple[float, float | None, list[int], list[list[float]]]:
     """Fit ``k`` clusters and return cost, silhouette, and size and centre of each cluster that has rows.
 
     The cost is the sum of squared distances to the nearest centre.  The
-    silhouette uses squared distances too, and is None for a single cluster.
-    Spark's k-means needs at least two different vectors.
+    silhouette uses squared distances too, and is None for fewer than two clusters.
     """
-    model = fit_kmeans(vectors, k=k, seed=seed, features=features)
-    assigned = model.setFeaturesCol(features).setPredictionCol("cluster").transform(vectors)
+    model = fit_kmeans(vectors, k=k, seed=seed, features=features, weight="__copies")
+    # Copies count as other rows of their cluster, which weights cannot express in the silhouette.
+    assigned = with_copies(model.setFeaturesCol(features).setPredictionCol("cluster").transform(vectors))
     sums = Summarizer.metrics("count", "mean", "normL2").summary(F.col(features)).alias("of")
     cost, sizes, centres = 0.0, [], []
     for row in assigned.groupBy("cluster").agg(sums).orderBy("cluster").collect():  # one row per cluster
@@ -393,8 +433,8 @@ def fit_clusters(
     ``release`` the result when done.
     """
     kept = placed_vectors(df, spec, order, text)
-    kmeans = fit_kmeans(kept, k=k, max_iter=max_iter, tol=tol, seed=seed, features="__features")
+    kmeans = fit_kmeans(kept, k=k, max_iter=max_iter, tol=tol, seed=seed, features="__features", weight="__copies")
     kmeans.setFeaturesCol("__features").setPredictionCol("cluster")
     numbering = cluster_numbering(kmeans.transform(kept), "cluster", order, len(kmeans.clusterCenters()))
     kmeans = reorder_centres(df.sparkSession, kmeans, numbering)
-    return ClusterFit(ClusterModel(kmeans, spec), kmeans.transform(kept).drop("__features"), kept)
+    return ClusterFit(ClusterModel(kmeans, spec), with_copies(kmeans.transform(kept).drop("__features")), kept)

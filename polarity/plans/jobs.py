@@ -39,6 +39,7 @@ from polarity.operators.models import (
     ClusterModel,
     FeatureSpec,
     SentimentModel,
+    classify,
     fit_classifier,
     fit_clusters,
     measure_clusters,
@@ -48,6 +49,7 @@ from polarity.sources.tables import materialize
 
 RAW_KEYS = ["tweet_id", "fetched_at"]
 PENALTIES = (0.0, 0.01, 0.1, 1.0)
+TRAIN_WEIGHT = 0.7
 
 
 @dataclass
@@ -162,7 +164,7 @@ def score(model: SentimentModel, rows: DataFrame, keys: list[str], label: str =
     return scored.select(*keys, F.col("__label").cast("double").alias("label"), "prediction")
 
 
-def training_side(labelled: DataFrame, label: str = "label", train_weight: float = 0.7, seed: int = 11) -> DataFrame:
+def training_side(labelled: DataFrame, label: str = "label", train_weight: float = TRAIN_WEIGHT, seed: int = 11) -> DataFrame:
     """The usable rows that ``classify_holdout`` learns from."""
     return usable_labelled(labelled, label).where(split_u(F.col("id"), seed) < train_weight)
 
@@ -171,7 +173,7 @@ def classify_holdout(
     labelled: DataFrame,
     label: str = "label",
     n: int = 10000,
-    train_weight: float = 0.7,
+    train_weight: float = TRAIN_WEIGHT,
     seed: int = 11,
     text: str = "tweets",
     max_iter: int = 100,
@@ -211,6 +213,23 @@ def cluster_then_classify(
     return Report(model, score(model, test, RAW_KEYS))
 
 
+def fold_vectors(rows: DataFrame, key: str, spec: FeatureSpec, folds: int = 5, seed: int = 11) -> DataFrame:
+    """``rows`` with ``fold``, drawn from the value of ``key``, and ``features`` instead of the text, as a written table.
+
+    Every fit to some of the folds then reads the same vectors.
+    """
+    fold = F.floor(split_u(F.col(key), seed) * folds).cast("int")
+    return materialize(spec.featurize(rows.withColumn("fold", fold), "tweets", "features").drop("tweets"), "fold-vectors")
+
+
+def score_folds(vectors: DataFrame, folds: int = 5, reg: float = 0.0, probabilities: str | None = None) -> DataFrame:
+    """Every row of ``fold_vectors`` with the prediction of a model fitted to the other folds."""
+    models = [fit_classifier(vectors.where(F.col("fold") != k), reg=reg) for k in range(folds)]
+    return reduce(DataFrame.unionByName, [
+        classify(model, vectors.where(F.col("fold") == k), probabilities=probabilities).drop("features")
+        for k, model in enumerate(models)])
+
+
 @dataclass
 class Tuning:
     """Cross-validated scores of several penalties and the model refitted with the best one."""
@@ -235,20 +254,15 @@ def tune_classifier(
     most accurate penalty, the smallest of equals, is fitted to all usable rows.
     """
     spec = FeatureSpec(n=n, mode="raw")
-    fold = F.floor(split_u(F.col("id"), seed) * folds).cast("int")
-    rows = materialize(usable_labelled(labelled, label).select(
-        "id", fold.alias("fold"), F.col(label).cast("double").alias("label"), "tweets"), "folds")
-    scored = []
-    for k in range(folds):
-        train, test = rows.where(F.col("fold") != k), rows.where(F.col("fold") == k)
-        for penalty in penalties:
-            predicted = fit_sentiment(train, spec, reg=penalty).predict(test)
-            scored.append(predicted.select("id", F.lit(float(penalty)).alias("penalty"), "fold", "label", "prediction"))
+    rows = usable_labelled(labelled, label).select("id", F.col(label).cast("double").alias("label"), "tweets")
+    vectors = fold_vectors(rows, "id", spec, folds, seed)
+    scored = [score_folds(vectors, folds, penalty).select(
+        "id", F.lit(float(penalty)).alias("penalty"), "fold", "label", "prediction") for penalty in penalties]
     result = materialize(reduce(DataFrame.unionByName, scored), "tuning")
     right = result.groupBy("penalty").agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
     accuracy = {r.penalty: r.accuracy for r in right.orderBy("penalty").collect()}
     best = max(accuracy, key=accuracy.get)
-    return Tuning(result, accuracy, best, fit_sentiment(rows, spec, reg=best))
+    return Tuning(result, accuracy, best, SentimentModel(fit_classifier(vectors, reg=best), spec))
 
 
 def compare_cluster_counts(raw: DataFrame, counts: Sequence[int] = range(2, 9), n: int = 2000, seed: int = 11) -> DataFrame:

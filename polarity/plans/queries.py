@@ -373,13 +373,11 @@ def pseudo_label(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fit_clusters(spark: SparkSession, base: str) -> DataFrame:
-    """Size and centre of each of the three clusters behind ``pseudo_label``."""
+    """Size and centre of each cluster behind ``pseudo_label`` that has rows."""
     pseudo = _pseudo(spark, base)
     sizes = pseudo.rows.groupBy(F.col("label").alias("cluster")).agg(F.count(F.lit(1)).alias("size"))
     centres = spark.createDataFrame(pseudo.model.centers(), "cluster int, center array<double>")
-    return centres.join(sizes, "cluster", "left").select(
-        "cluster", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"), "center"
-    ).orderBy("cluster")
+    return centres.join(sizes, "cluster").select("cluster", "size", "center").orderBy("cluster")
 
 
 def assign_clusters(spark: SparkSession, base: str) -> DataFrame:
