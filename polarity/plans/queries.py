@@ -1,8 +1,8 @@
 """Named queries over a folder of post tables.
 
 Each query is a function ``(spark, base) -> DataFrame`` where ``base`` is the
-folder holding ``tweets_raw``, ``tweets_labelled`` and ``media_feed`` as
-Parquet.  They run over the whole tables.  Queries that write (JSON, LIBSVM,
+folder holding ``tweets_raw``, ``tweets_labelled``, ``media_feed`` and
+``topic_posts`` as Parquet.  They run over the whole tables.  Queries that write (JSON, LIBSVM,
 models, prediction tables) write into a fresh folder under the session's
 ``spark.checkpoint.dir`` and return what they read back, which also cuts the
 lineage of the result.
@@ -20,7 +20,7 @@ from polarity.operators.features import hashed_tf_long, trigram_terms, word_term
 from polarity.operators.features import remove_stopwords as drop_stop_words
 from polarity.operators.models import ClusterModel, FeatureSpec, SentimentModel
 from polarity.operators.ranking import top_k_per_group
-from polarity.plans import jobs
+from polarity.plans import histories, jobs, labelling, lexicon, spreading
 from polarity.sources import feed as feed_source
 from polarity.sources.files import (
     PREDICTION_SCHEMA,
@@ -30,7 +30,7 @@ from polarity.sources.files import (
     write_libsvm,
     write_predictions as export_predictions,
 )
-from polarity.sources.tables import FEED, LABELLED, RAW, materialize, new_output_dir, read_table, spread
+from polarity.sources.tables import FEED, LABELLED, RAW, TOPICS, materialize, new_output_dir, read_table, spread
 
 RAW_KEYS = jobs.RAW_KEYS
 PSEUDO_LABEL_SCHEMA = "tweet_id bigint, fetched_at timestamp, tweets string, label bigint"
@@ -591,3 +591,54 @@ def cluster_top_trigrams(spark: SparkSession, base: str, k: int = 20) -> DataFra
     grams = rows.select(F.col("label").alias("cluster"), F.explode(T.char_ngrams(F.col("tweets"))).alias("trigram"))
     counts = grams.groupBy("cluster", "trigram").agg(F.count(F.lit(1)).alias("n"))
     return top_k_per_group(counts, ["cluster"], "trigram", "n", k)
+
+
+# ---------------------------------------------------------------- labels and scores
+
+def label_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled posts with the class that models which never saw them suggest, and whether the label is suspect."""
+    return labelling.label_errors(_labelled(spark, base)).rows
+
+
+def label_next(spark: SparkSession, base: str) -> DataFrame:
+    """The 500 raw posts that the hold-out classifier is least sure about."""
+    return labelling.label_next(_raw(spark, base), _labelled(spark, base), _primary(spark, base).model)
+
+
+def calibrated_scores(spark: SparkSession, base: str) -> DataFrame:
+    """The hold-out rows with the classifier's score and how often it is right at such a score."""
+    return labelling.calibrated_scores(_labelled(spark, base), _primary(spark, base).model).rows
+
+
+def sentiment_lexicon(spark: SparkSession, base: str) -> DataFrame:
+    """Sentiment values for every word of the raw posts, learnt from the words of the labelled ones."""
+    return lexicon.sentiment_lexicon(_raw(spark, base), jobs.training_side(_labelled(spark, base)))
+
+
+# ---------------------------------------------------------------- how posts spread
+
+def retweet_cascades(spark: SparkSession, base: str) -> DataFrame:
+    """The original post behind every repeated one, with depth and size of the cascade."""
+    return spreading.retweet_cascades(_raw(spark, base))
+
+
+def author_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Authors ranked by the attention that others give them."""
+    return spreading.author_influence(_raw(spark, base))
+
+
+def coordinated_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of posts on watched topics in which several authors say nearly the same within an hour."""
+    return spreading.coordinated_posts(read_table(spark, base, TOPICS))
+
+
+# ---------------------------------------------------------------- posts in their time
+
+def message_context(spark: SparkSession, base: str) -> DataFrame:
+    """Each post on a watched topic beside what its author had last posted before."""
+    return histories.message_context(read_table(spark, base, TOPICS), _raw(spark, base))
+
+
+def hashtag_audience(spark: SparkSession, base: str) -> DataFrame:
+    """How many authors used each hashtag on each day and in the week up to it, from one stored sketch per tag and day."""
+    return histories.hashtag_audience(materialize(histories.hashtag_days(_raw(spark, base)), "hashtag-days"))

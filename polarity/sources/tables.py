@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 RAW = "tweets_raw"
 LABELLED = "tweets_labelled"
 FEED = "media_feed"
+TOPICS = "topic_posts"
 
 
 def table_path(base: str, name: str) -> str:
