@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polarity.llm.components import connected_components
+from polarity.operators.graphs import connected_components
 from polarity.sources.tables import materialize
 
 MIN_COSINE = 0.98
