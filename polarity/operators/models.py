@@ -173,12 +173,13 @@ def fit_kmeans(
     seed: int = 11,
     features: str = "features",
     weight: str | None = None,
+    width: int = 1,
 ) -> KMeansModel:
     """Euclidean k-means with k-means|| seeding; a row counts ``weight`` times.
 
     Fewer than two different vectors cannot be divided.  The model then has that
-    vector (the zero vector, if there are no rows) as its first centre and
-    another one that no row is near.
+    vector (the zero vector of ``width``, if there are no rows) as its first
+    centre and another one that no row is near.
     """
     km = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol=features,
                 predictionCol="__cluster", initMode="k-means||")
@@ -186,7 +187,7 @@ def fit_kmeans(
     low, high = vectors.agg(F.min(mark), F.max(mark)).first()
     if low == high:
         first = vectors.select(features).first()
-        only = first[0].toArray() if first else np.zeros(1)
+        only = first[0].toArray() if first else np.zeros(width)
         pair = vectors.sparkSession.createDataFrame([(DenseVector(only),), (DenseVector(only + 1),)], [features])
         return km.setK(2).fit(pair.coalesce(1))
     if weight:
@@ -315,6 +316,8 @@ def first_keys(assigned: DataFrame, group: str, order: list[str]) -> dict[int, t
     rows = assigned.select(group, *order)
     for i, name in enumerate(order):
         candidates = rows
+        if i and not prefix:
+            break  # no rows
         if i:
             tie = None
             for g, values in prefix.items():
@@ -433,7 +436,8 @@ def fit_clusters(
     ``release`` the result when done.
     """
     kept = placed_vectors(df, spec, order, text)
-    kmeans = fit_kmeans(kept, k=k, max_iter=max_iter, tol=tol, seed=seed, features="__features", weight="__copies")
+    kmeans = fit_kmeans(kept, k=k, max_iter=max_iter, tol=tol, seed=seed, features="__features", weight="__copies",
+                        width=spec.n)
     kmeans.setFeaturesCol("__features").setPredictionCol("cluster")
     numbering = cluster_numbering(kmeans.transform(kept), "cluster", order, len(kmeans.clusterCenters()))
     kmeans = reorder_centres(df.sparkSession, kmeans, numbering)

@@ -28,12 +28,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polarity.functions.text import clean_text, tokenize
 from polarity.operators import metrics
-from polarity.operators.datasets import split_u, usable_labelled, valid_rows
+from polarity.operators.datasets import CLASSES, split_u, usable_labelled, valid_rows
 from polarity.operators.models import (
     ClusterFit,
     ClusterModel,
@@ -223,8 +224,15 @@ def fold_vectors(rows: DataFrame, key: str, spec: FeatureSpec, folds: int = 5, s
 
 
 def score_folds(vectors: DataFrame, folds: int = 5, reg: float = 0.0, probabilities: str | None = None) -> DataFrame:
-    """Every row of ``fold_vectors`` with the prediction of a model fitted to the other folds."""
-    models = [fit_classifier(vectors.where(F.col("fold") != k), reg=reg) for k in range(folds)]
+    """Every row of ``fold_vectors`` with the prediction of a model fitted to the other folds.
+
+    If all other folds are empty, there is nothing to learn from and all classes are equally likely.
+    """
+    first = vectors.select("features").first()
+    blank = vectors.sparkSession.createDataFrame(
+        [(float(c), SparseVector(first[0].size if first else 1, {})) for c in CLASSES], ["label", "features"])
+    filled = {r.fold for r in vectors.select("fold").distinct().collect()}
+    models = [fit_classifier(vectors.where(F.col("fold") != k) if filled - {k} else blank, reg=reg) for k in range(folds)]
     return reduce(DataFrame.unionByName, [
         classify(model, vectors.where(F.col("fold") == k), probabilities=probabilities).drop("features")
         for k, model in enumerate(models)])
