@@ -15,9 +15,12 @@ messages go to the quarantine with a reason (``null_value``, ``malformed`` or
 
 from __future__ import annotations
 
-import re
+import json
+from collections.abc import Iterator
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -29,8 +32,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from polarity.sources.tables import new_output_dir
-
 # The columns of a message as a Kafka source delivers them.
 MESSAGE_SCHEMA = StructType([
     StructField("key", BinaryType()),
@@ -148,26 +149,68 @@ def quarantined_messages(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-# Record separator between values in the inference folder (RFC 7464 uses it to
-# frame JSON texts); a raw U+001E cannot occur inside a valid JSON text.
-RECORD_SEPARATOR = "\x1e"
+class Fields(dict):
+    """The kinds of an object's fields by name."""
+
+
+def merge_kinds(a: object, b: object) -> object:
+    """The kind that holds values of both: numbers widen, and whatever else differs is text.
+
+    A kind is None (only nulls), the name of a Spark type, ``Fields`` or a list with the kind of an array's elements.
+    """
+    if a is None or a == b:
+        return b
+    if b is None:
+        return a
+    if isinstance(a, Fields) and isinstance(b, Fields):
+        return Fields({name: merge_kinds(a.get(name), b.get(name)) for name in a | b})
+    if isinstance(a, list) and isinstance(b, list):
+        return [merge_kinds(a[0], b[0])]
+    return "double" if {str(a), str(b)} == {"bigint", "double"} else "string"
+
+
+def kind_of(value: object) -> object:
+    """The kind of a parsed JSON value."""
+    if isinstance(value, list):
+        return [reduce(merge_kinds, map(kind_of, value), None)]
+    return {str: "string", bool: "boolean", int: "bigint", float: "double"}.get(type(value), value)
+
+
+def value_fields(value: bytes) -> Fields:
+    """The fields of a message's value; one that is not a single JSON object has a ``_corrupt_record``."""
+    def fields(pairs: list[tuple[str, object]]) -> Fields:
+        return reduce(merge_kinds, (Fields({name: kind_of(v)}) for name, v in pairs), Fields())
+
+    try:
+        # Numbers are only told apart, not read, so their size does not matter.
+        found = json.loads(value.decode(errors="replace"), object_pairs_hook=fields, parse_int=lambda _: 0, parse_float=lambda _: 0.0)
+    except (ValueError, RecursionError):
+        found = None
+    return found if isinstance(found, Fields) else Fields(_corrupt_record="string")
+
+
+def kind_name(kind: object) -> str:
+    """A kind in lower-case DDL, fields in the order of their names."""
+    if isinstance(kind, dict):
+        return f"struct<{','.join(f'{name}:{kind_name(kind[name])}' for name in sorted(kind))}>"
+    return f"array<{kind_name(kind[0])}>" if isinstance(kind, list) else kind or "string"
 
 
 def infer_value_schema(messages: DataFrame) -> DataFrame:
-    """The schema Spark's JSON Lines inference gives the non-null values.
+    """The schema of the non-null values, each read as one JSON record.
 
-    One row per top-level field: ``position`` (0-based), ``name`` and ``type``
-    in lower-case DDL.  The values are written once as text framed by a record
-    separator, so values holding line breaks stay one record, and Spark's
-    distributed JSON inference reads them back; only the schema reaches the
-    driver.
+    One row per top-level field: ``position`` (0-based, by name), ``name`` and
+    ``type`` in lower-case DDL.  If a value is not a JSON object, a field
+    ``_corrupt_record`` joins them.  Each task merges the fields of its messages, so
+    the driver receives one schema per task.
     """
-    spark: SparkSession = messages.sparkSession
-    path = new_output_dir(spark, "feed-values")
-    values = messages.where(F.col("value").isNotNull()).select(
-        F.make_valid_utf8(F.col("value").cast("string")).alias("value"))
-    values.write.mode("error").option("lineSep", RECORD_SEPARATOR).text(path)
-    schema = spark.read.option("lineSep", RECORD_SEPARATOR).json(path).schema
-    # Spark gives integers beyond 64 bits a decimal type; as a field's kind they are integers like others.
-    rows = [(i, f.name, re.sub(r"decimal\(\d+,0\)", "bigint", f.dataType.simpleString())) for i, f in enumerate(schema.fields)]
-    return spark.createDataFrame(rows, "position int, name string, type string")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Fields()
+        for batch in batches:
+            found = reduce(merge_kinds, (value_fields(v.as_py()) for v in batch.column(0)), found)
+        yield pa.RecordBatch.from_arrays([pa.array([json.dumps(found)])], ["fields"])
+
+    parts = messages.where(F.col("value").isNotNull()).select("value").mapInArrow(run, "fields string").collect()
+    fields = reduce(merge_kinds, (json.loads(r.fields, object_pairs_hook=Fields) for r in parts), Fields())
+    rows = [(i, name, kind_name(fields[name])) for i, name in enumerate(sorted(fields))]
+    return messages.sparkSession.createDataFrame(rows, "position int, name string, type string")

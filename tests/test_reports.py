@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from polarity.cli import run
 from polarity.operators.datasets import split_u
-from polarity.operators.models import FeatureSpec, measure_clusters, placed_vectors
+from polarity.operators.models import FeatureSpec, measure_clusters, placed_vectors, with_copies
 from polarity.plans import jobs, queries
 from polarity.sources import feed
 from polarity.sources.tables import read_table
@@ -65,7 +65,7 @@ def test_cluster_measures_equal_all_pairs(spark, small):
     spec = FeatureSpec(50, "chars")
     kept = placed_vectors(jobs.clean_posts(read_table(spark, small, "tweets_raw")), spec, jobs.RAW_KEYS)
     cost, silhouette, sizes, centres = measure_clusters(kept, 4)
-    x = np.array([r[0].toArray() for r in kept.select("__features").collect()])
+    x = np.array([r[0].toArray() for r in with_copies(kept).select("__features").collect()])
     centres = np.array(centres)
     near = ((x[:, None] - centres) ** 2).sum(axis=2)
     own = near.argmin(axis=1)
