@@ -7,6 +7,9 @@ SVD gives the latent space.  Every document is cut the same way at every
 item's words are around for a match, and a candidate counts if its longest common word subsequence with the item is long enough, or
 somewhat shorter but with the item's answer in it.
 
+Shorter items say too little for that and are found word for word.  Characters
+of scripts that put no spaces between words count as words.
+
 Items are taken in blocks of bounded size, each against all documents.
 """
 
@@ -33,6 +36,13 @@ MIN_COSINE = 0.6
 VERBATIM, PARAPHRASE, ANSWER = 0.8, 0.6, 0.8
 _TASKS, _AT_ONCE = 4, 64
 _SENTENCE = re.compile(rb"[.?!\n]+")
+# UTF-8 of Thai and Lao, and of Chinese and Japanese characters.
+_UNSPACED = re.compile(rb"\xe0[\xb8-\xbb][\x80-\xbf]|[\xe3-\xe9][\x80-\xbf]{2}")
+
+
+def split_words(text: bytes | None) -> list[bytes]:
+    """The plain words of a UTF-8 text, with each character of a script without spaces as a word of its own."""
+    return plain_words(_UNSPACED.sub(rb" \g<0> ", text) if text and not text.isascii() else text)
 
 
 @dataclass(frozen=True)
@@ -66,8 +76,8 @@ class Index:
 
 def as_item(item_id: int | None, text: bytes) -> Item:
     """The last sentence is the answer, or the last five words if it has fewer than three."""
-    words = plain_words(text)
-    tail = [plain_words(s) for s in _SENTENCE.split(text)]
+    words = split_words(text)
+    tail = [split_words(s) for s in _SENTENCE.split(text)]
     last = len(next((s for s in reversed(tail) if s), []))
     return Item(item_id, words, last if last >= 3 else min(5, len(words)))
 
@@ -98,7 +108,7 @@ def document_frequencies(docs: DataFrame, terms: dict[bytes, int]) -> np.ndarray
         counts = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                counts[[terms[w] for w in terms.keys() & set(plain_words(text.as_py()))]] += 1
+                counts[[terms[w] for w in terms.keys() & set(split_words(text.as_py()))]] += 1
             counts[-1] += batch.num_rows
         seen = np.nonzero(counts)[0]
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[seen])], ["term", "n"])
@@ -159,9 +169,15 @@ def slack(item: Item) -> int:
     return STRIDE + len(item.words) // 4
 
 
-def match_document(text: bytes | None, index: Index) -> dict[int, tuple[float, float, float]]:
-    """Position in the block of each item found in a text, with cosine, common share and answer share."""
-    words = plain_words(text)
+def match_exactly(words: list[bytes], items: dict[bytes, list[Item]]) -> list[Item]:
+    """The items, given by their first words, whose words follow each other somewhere in ``words``."""
+    found = {id(item): item for i, word in enumerate(words) if word in items
+             for item in items[word] if words[i:i + len(item.words)] == item.words}
+    return list(found.values())
+
+
+def match_document(words: list[bytes], index: Index) -> dict[int, tuple[float, float, float]]:
+    """Position in the block of each item found among a text's words, with cosine, common share and answer share."""
     found: dict[int, tuple[float, float, float]] = {}
     if not words:
         return found
@@ -200,9 +216,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``.  Whole
     texts are searched; case and ASCII punctuation do not matter.  Items with
-    fewer than ``MIN_ITEM_WORDS`` words, null ones among them, say too little to
-    be told from ordinary text and are left out.  Null and empty documents hold
-    nothing; repeated items and rows give a result each.
+    fewer than ``MIN_ITEM_WORDS`` words are found where all of them follow each
+    other, so an item of a single word is found wherever that word is.  Null items,
+    items without words, and null and empty documents give nothing; repeated items
+    and rows give a result each.
     """
     spark = docs.sparkSession
     kind = "doc_id long, item_id long, cosine double, common double, answer double"
@@ -212,16 +229,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         items = sorted((as_item(r.item_id, bytes(r.text)) for r in rows), key=lambda x: (x.item_id or 0, x.words))
+        short: dict[bytes, list[Item]] = {}
+        for item in items:
+            if 0 < len(item.words) < MIN_ITEM_WORDS:
+                short.setdefault(item.words[0], []).append(item)
         items = [x for x in items if len(x.words) >= MIN_ITEM_WORDS]
-        if not items:
+        if not items and not short:
             continue
-        shared = spark.sparkContext.broadcast(build_index(docs, items))
+        shared = spark.sparkContext.broadcast((build_index(docs, items) if items else None, short))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            index, short = shared.value
             for batch in batches:
-                out = [(doc.as_py(), shared.value.items[n].item_id, *scores)
-                       for doc, text in zip(*batch.columns)
-                       for n, scores in match_document(text.as_py(), shared.value).items()]
+                out = []
+                for doc, text in zip(*batch.columns):
+                    words = split_words(text.as_py())
+                    if index:
+                        out += [(doc.as_py(), index.items[n].item_id, *scores) for n, scores in match_document(words, index).items()]
+                    if short:
+                        out += [(doc.as_py(), item.item_id, 1.0, 1.0, 1.0) for item in match_exactly(words, short)]
                 columns = list(zip(*out)) or [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.float64()] * 3)],

@@ -86,14 +86,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
     """Learn from at most about ``max_rows`` rows of ``docs`` that ``labels.quality`` marks, half of them good,
     outside the held-out fold.
 
-    Three quarters of the sample give the dictionaries (of each text up to
-    ``PIECE_BYTES`` from its middle), the rest the calibration.  The
+    Three quarters of the sample give the dictionaries, from whole texts in pieces of
+    ``PIECE_BYTES``, the rest the calibration.  The
     driver receives two dictionaries and three numbers per row of the rest.
     """
     sample = training_sample(docs, labels, "quality", max_rows, even=True).withColumn("text", F.col("text").cast("binary"))
 
     def build(table: pa.Table) -> pa.Table:
-        texts = [t[max(0, (len(t) - PIECE_BYTES) // 2):][:PIECE_BYTES] for t in table.sort_by("mark")["text"].to_pylist() if t]
+        texts = [piece for t in table.sort_by("mark")["text"].to_pylist() if t for piece in pieces(t)]
         return pa.table({"label": table["label"][:1], "dictionary": [build_dictionary(texts)]})
 
     built = sample.where("mark % 4 > 0").groupBy("label").applyInArrow(build, "label int, dictionary binary").collect()

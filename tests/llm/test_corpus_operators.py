@@ -196,6 +196,28 @@ def test_leaks_found_verbatim_and_reworded(spark, odd_docs):
     assert decontaminate.common_share([b"a", b"b", b"c", b"a"], [b"b", b"x", b"a"]) == 0.5
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = [(1, "Which river crosses old Kaban?"), (2, "长江是亚洲最长的河流，发源于青藏高原。"), (3, "tiny"), (4, None), (5, "...")]
+    docs = [(1, prose(4, 40) + " which river, crosses OLD kaban " + prose(5, 30)), (2, "我们知道长江是亚洲最长的河流，发源于青藏高原。它很长。"),
+            (3, "which river crosses very old kaban"), (4, "黄河是中国第二长的河流。"), (5, None), (6, "tinyest"), (7, "a Tiny.")]
+    find = lambda rows: {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(rows, "item_id long, text string")).collect()}
+    assert find(items) == {(1, 1), (2, 2), (7, 3)}
+    assert find(items[:1]) == {(1, 1)}
+
+
+def test_quality_is_learnt_from_whole_texts(spark):
+    # Only the first of ten pieces tells good from bad.
+    marks = {0: "click here to win a prize ", 1: "the committee published its findings "}
+    rows = [(i, (marks[i % 2] * 90 + prose(i, 5000))[:36_000]) for i in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(160)], "doc_id long, quality long")
+    model = quality.fit_quality(docs, labels)
+    measure = model.measure()
+    good, bad = (model.probability(np.array([measure((marks[k] * 90).encode())]))[0] for k in (1, 0))
+    assert good > 0.9 > 0.1 > bad
+
+
 def test_leaks_with_a_third_of_the_words_replaced_in_a_large_corpus(spark, monkeypatch):
     # As if each of the benchmark's words were in 1% of ten million documents.
     monkeypatch.setattr(decontaminate, "document_frequencies", lambda docs, terms: np.append(np.full(len(terms), 1e5), 1e7))
@@ -209,7 +231,7 @@ def test_leaks_with_a_third_of_the_words_replaced_in_a_large_corpus(spark, monke
         for at in rng.sample(range(len(words) - item.answer), len(words) // 3):
             words[at] = b"outside%d" % at
         text = b" ".join([prose(i, 203).encode(), *words, prose(i + 100, 90).encode()])
-        assert set(decontaminate.match_document(text, index)) == {i}
+        assert set(decontaminate.match_document(decontaminate.split_words(text), index)) == {i}
 
 
 @pytest.mark.parametrize("parts", [1, 11])
