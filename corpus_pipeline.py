@@ -22,6 +22,7 @@ from polarity.sources.tables import materialize, read_table
 MEMO_WORDS = 50_000
 # Rows are whole texts; Spark's 10,000 a batch would be held several times over in each executor.
 BATCH_ROWS = 500
+ROW = "__row"
 
 
 def _limit_batches(spark: SparkSession) -> None:
@@ -31,9 +32,15 @@ def _limit_batches(spark: SparkSession) -> None:
         spark.conf.set(key, BATCH_ROWS)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the doc_ids of ``dropped``, which is written first so that its size decides the join."""
-    return docs.join(materialize(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, written so that it stays the same; a doc_id may be null or occur twice."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _without(docs: DataFrame, dropped: DataFrame, columns: list[str]) -> DataFrame:
+    """Numbered ``docs`` without the numbers in ``dropped.doc_id``, written first so that its size decides the join."""
+    dropped = materialize(dropped.select(F.col("doc_id").alias(ROW)).distinct(), "dropped")
+    return docs.join(dropped, ROW, "left_anti").select(*columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,24 +51,28 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates; documents without words are near duplicates too."""
     _limit_batches(spark)
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    rows = _numbered(docs)
+    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    return _without(rows, groups.where("doc_id != component_id"), docs.columns)
 
 
 def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item; those without text stay."""
     _limit_batches(spark)
-    return _without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    rows = _numbered(docs)
+    leaks = find_leaks(rows.select(F.col(ROW).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return _without(rows, leaks, docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source's documents towards its share of the corpus."""
+    """Repeat or thin out each source's documents towards its share of the corpus; a null source is one of its own."""
     return mix_sources(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files and return where each document lies in them."""
+    """Write the token files and return where each document lies in them; one without text has the end mark alone."""
     _limit_batches(spark)
     return read_tokens(write_tokens(docs, vocabulary_path(), END_ID, memo_words=MEMO_WORDS))
 
