@@ -26,6 +26,12 @@ _ROWS, _PAIRS, _DIMS = 512, 1 << 15, 1024
 _ROUNDING = 1e-6
 
 
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1.  The largest component becomes 1 first, so that no square over- or underflows."""
+    level = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return level / np.linalg.norm(level, axis=1, keepdims=True)
+
+
 def quantise(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Int8 codes, scale and error length of each unit vector."""
     scale = np.abs(units).max(axis=1) / 127
@@ -43,7 +49,7 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def linked_blocks(a: np.ndarray, b: np.ndarray, min_cosine: float):
     """Yield ``(rows, links)`` for blocks of ``a``: which vectors of ``b`` have at least that cosine with each row."""
-    a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (a, b))
+    a, b = unit_vectors(a), unit_vectors(b)
     (qa, sa, ea), (qb, sb, eb) = quantise(a), quantise(b)
     for i in range(0, len(a), _ROWS):
         rows = slice(i, min(len(a), i + _ROWS))
@@ -92,7 +98,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, tile: int =
     Equal vectors are compared once and counted as often as they occur.  Rows
     with a null label, vec_id or vector, an empty or zero vector, or a null or
     non-finite component link with nothing; so do vectors of different length.
-    Other columns are ignored.
+    Other columns are ignored, and a table without rows gives none.
     """
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
     usable = (F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0)
