@@ -4,7 +4,9 @@ Three fixed patterns (assignments to telling names, access-key ids and long hex
 strings) are joined by a reader of assignments: it collects name-literal pairs
 in the common source and configuration notations, follows constants that are
 assigned on to other names, and scores each literal by the most sensitive name
-it reaches and by how random it looks.
+it reaches and by how random it looks.  Strings may hold escapes, run over several
+lines or be joined from parts, and a pair may be written as two attributes, one
+with the name and one with the value.
 """
 
 from __future__ import annotations
@@ -34,6 +36,15 @@ SENSITIVE = {
 # str; &'static str; string | null; Dict[str, str]
 TYPE = (r"""(?:(?:&?'\w+|&?mut|dyn|readonly)[ \t]+)*"""
         r"""(?:[\w.&*?:<>()\[\]]|'(?=\w+[ \t]*[,>])|[ \t]*\|[ \t]*|,[ \t]*(?=[^=\n]{0,80}[\])>])){1,120}""")
+# "text", 'text' and three quotes on each side, all with escapes, and after a prefix such as b or f.
+# A string that ends in a single backslash, such as a folder's path, is read as it stands.
+STRING = (r"""(?:[bBfFrRuUL@$]{1,2}(?=["']))?(?:"{3}(?P<double3>(?:[^"\\]|\\[\s\S]|"(?!""))*+)"{3}"""
+          r"""|'{3}(?P<single3>(?:[^'\\]|\\[\s\S]|'(?!''))*+)'{3}"""
+          r"""|"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'"""
+          r"""|"(?P<double_as_is>[^"\n]*)"|'(?P<single_as_is>[^'\n]*)')""")
+# The next part of a joined string: after an operator, or on the same line after a space.
+JOINED = re.compile(r"""["']{1,3}(?:\s*(?:\+|\.\.?|&|\\(?=\n))\s*|[ \t]+)(?=[bBfFrRuUL@$]{0,2}["'])""" + STRING + r"(?![ \t]*[:=])")
+ESCAPE = re.compile(r"\\([\s\S])")
 # name = literal; name: literal; "name": literal; name := literal; name => literal; name: type = literal;
 # name string = literal; and after var or const, where either word can be the name, name type = literal
 PAIR = re.compile(
@@ -41,7 +52,10 @@ PAIR = re.compile(
     rf"""(?:[ \t]*:[ \t]*(?![ \t]){TYPE}(?=[ \t]*=[ \t]*["']|[ \t]+=[ \t])"""
     r"""|[ \t]+(?:\*?string|\[\]byte|(?(declared)\*?(?P<other>[A-Za-z_][\w.]*)|(?!)))(?=[ \t]*=))?"""
     r"""[ \t]*(?::=|=>|[:=])(?![=:])[ \t]*"""
-    r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;#(){}\[\]]+))""")
+    rf"""(?:{STRING}|(?P<bare>[^\s"',;#(){{}}\[\]]+))""")
+# key="name" value="literal", and the same in other notations
+NAMING, VALUED = {"key", "name", "id"}, {"value", "content", "default"}
+BETWEEN = re.compile(r"""["'\s,]*""")
 NAME = re.compile(r"[A-Za-z_$][\w.$-]*\Z")
 PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -62,15 +76,28 @@ def randomness(value: str) -> float:
 
 
 def assignments(text: str) -> Iterator[tuple[int, int, list[str], str, bool]]:
-    """``(start, end, names, value, is a name)`` of each assignment; in a chain, each name is the value of the one before."""
-    at = 0
+    """``(start, end, names, value, is a name)`` of each assignment; in a chain, each name is the value of the one before.
+
+    A joined string spans all its parts, with the quotes and operators between them.
+    """
+    at, told, told_end = 0, "", 0
     while m := PAIR.search(text, at):
         group = m.lastgroup or "bare"
         (start, at), value = m.span(group), m[group]
+        if group != "bare":
+            parts = [value]
+            while more := JOINED.match(text, at):
+                at = more.end(more.lastgroup)
+                parts.append(more[more.lastgroup])
+            value = ESCAPE.sub(r"\1", "".join(parts))
         if group == "bare" and value.endswith("=") and text[at:at + 1] in ("'", '"'):
             value, at = value[:-1], at - 1
         named = group == "bare" and bool(NAME.match(value))
-        yield start, at, [x for x in (m["name"], m["other"]) if x], value, named
+        names = [x for x in (m["name"], m["other"]) if x]
+        if told and names[0].lower() in VALUED and BETWEEN.fullmatch(text, told_end, m.start()):
+            names.append(told)
+        told, told_end = value if names[0].lower() in NAMING and len(value) <= 200 else "", at
+        yield start, at, names, value, named
         if named:
             at = start
 
@@ -130,7 +157,8 @@ def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     half-open span in code points, the name that the value is assigned to and a
     score; the value itself is not copied.  The first three kinds are found by
     pattern alone; ``min_score`` holds for literals.  A null text is empty and
-    gives an empty list; other columns are ignored.
+    gives an empty list; other columns are ignored.  Repeated rows give a result
+    each, and a table without rows gives none.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
                                ("name", pa.string()), ("score", pa.float64())]))
