@@ -10,7 +10,8 @@ somewhat shorter but with the item's answer in it.
 Shorter items say too little for that and are found word for word.  Characters
 of scripts that put no spaces between words count as words.
 
-Items are taken in blocks of bounded size, each against all documents.
+Items are indexed in blocks of bounded size.  The documents are read twice for up
+to ``PASS_ITEMS`` items: once to count words, once to search.
 """
 
 from __future__ import annotations
@@ -22,14 +23,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarity.llm.words import plain_words
 
 WINDOW, STRIDE = 16, 4
 MIN_ITEM_WORDS = 8
-BLOCK_ITEMS = 1_000
+BLOCK_ITEMS, PASS_ITEMS = 1_000, 10_000
 LATENT = 128
 POWER_ROUNDS = 3
 MIN_COSINE = 0.6
@@ -115,7 +116,7 @@ def document_frequencies(docs: DataFrame, terms: dict[bytes, int]) -> np.ndarray
 
     found = docs.select(F.col("text").cast("binary")).mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     counts = np.zeros(len(terms) + 1)
-    for term, n in found.collect():  # one row per term of the block
+    for term, n in found.collect():  # one row per term of the items
         counts[term] = n
     return counts
 
@@ -142,11 +143,24 @@ def latent_space(passages: DataFrame, terms: int, dimensions: int = LATENT, roun
     return basis
 
 
-def build_index(docs: DataFrame, items: list[Item]) -> Index:
-    """The index of one block of items, weighted by how rare their words are in ``docs``."""
-    terms = {w: i for i, w in enumerate(sorted({w for item in items for w in item.words}))}
-    counts = document_frequencies(docs, terms)
+def number_terms(items: list[Item]) -> dict[bytes, int]:
+    """A number for each of the items' words, from 0 in their order."""
+    return {w: i for i, w in enumerate(sorted({w for item in items for w in item.words}))}
+
+
+def build_indexes(docs: DataFrame, items: list[Item], block_items: int = BLOCK_ITEMS) -> list[Index]:
+    """The items in blocks of nearly equal size, their words weighted by how rare they are in ``docs``."""
+    known = number_terms(items)
+    counts = document_frequencies(docs, known) if items else np.zeros(1)
     weight = np.log((counts[-1] + 2) / (counts[:-1] + 1))
+    blocks = -(-len(items) // block_items)
+    return [_build_index(docs.sparkSession, items[k::blocks], known, weight) for k in range(blocks)]
+
+
+def _build_index(spark: SparkSession, items: list[Item], known: dict[bytes, int], weights: np.ndarray) -> Index:
+    """The index of one block, given the weights of all ``known`` words."""
+    terms = number_terms(items)
+    weight = weights[[known[w] for w in terms]]
     owner, rows = [], []
     coded = [np.array([terms[w] for w in item.words]) for item in items]
     for k, codes in enumerate(coded):
@@ -155,7 +169,7 @@ def build_index(docs: DataFrame, items: list[Item]) -> Index:
             tfidf = n * weight[term]
             owner.append((k, start))
             rows.append((term.tolist(), (tfidf / (np.linalg.norm(tfidf) or 1.0)).tolist()))
-    passages = docs.sparkSession.createDataFrame(rows, "term array<int>, weight array<double>")
+    passages = spark.createDataFrame(rows, "term array<int>, weight array<double>")
     space = latent_space(passages, len(terms)).astype(np.float32)
     placed = np.stack([np.array(w, np.float32) @ space[t] for t, w in rows])
     placed /= np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
@@ -219,15 +233,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     fewer than ``MIN_ITEM_WORDS`` words are found where all of them follow each
     other, so an item of a single word is found wherever that word is.  Null items,
     items without words, and null and empty documents give nothing; repeated items
-    and rows give a result each.
+    and rows give a result each.  Other columns are ignored, and a table without
+    rows gives none.
     """
     spark = docs.sparkSession
     kind = "doc_id long, item_id long, cosine double, common double, answer double"
     usable = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), F.col("text").cast("binary"))
-    blocks = -(-usable.count() // BLOCK_ITEMS)
+    passes = -(-usable.count() // PASS_ITEMS)
     results = []
-    for block in range(blocks):
-        rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+    for number in range(passes):
+        rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
         items = sorted((as_item(r.item_id, bytes(r.text)) for r in rows), key=lambda x: (x.item_id or 0, x.words))
         short: dict[bytes, list[Item]] = {}
         for item in items:
@@ -236,15 +251,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         items = [x for x in items if len(x.words) >= MIN_ITEM_WORDS]
         if not items and not short:
             continue
-        shared = spark.sparkContext.broadcast((build_index(docs, items) if items else None, short))
+        shared = spark.sparkContext.broadcast((build_indexes(docs, items), short))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index, short = shared.value
+            indexes, short = shared.value
             for batch in batches:
                 out = []
                 for doc, text in zip(*batch.columns):
                     words = split_words(text.as_py())
-                    if index:
+                    for index in indexes:
                         out += [(doc.as_py(), index.items[n].item_id, *scores) for n, scores in match_document(words, index).items()]
                     if short:
                         out += [(doc.as_py(), item.item_id, 1.0, 1.0, 1.0) for item in match_exactly(words, short)]

@@ -248,6 +248,19 @@ def test_leaks_found_verbatim_and_reworded(spark, odd_docs):
     assert decontaminate.common_share([b"a", b"b", b"c", b"a"], [b"b", b"x", b"a"]) == 0.5
 
 
+def test_the_corpus_is_read_twice_for_any_number_of_blocks(spark, monkeypatch):
+    made = [" ".join(random.Random(i).choices([a + b for a in WORDS for b in WORDS], k=12)) for i in range(60)]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(made + [prose(1, 99)])], "doc_id long, text string, item_id long")
+    benchmark = spark.createDataFrame([(i, t, "x") for i, t in enumerate(made)], "item_id long, text string, doc_id string")
+    counted, count = [], decontaminate.document_frequencies
+    monkeypatch.setattr(decontaminate, "document_frequencies", lambda *x: counted.append(1) or count(*x))
+    monkeypatch.setattr(decontaminate.build_indexes, "__defaults__", (20,))
+    leaks = decontaminate.find_leaks(docs, benchmark)
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(i, i) for i in range(60)}
+    assert len(counted) == 1 and leaks._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert decontaminate.find_leaks(docs.where("false"), benchmark).count() == 0
+
+
 def test_short_items_and_scripts_without_spaces_are_found(spark):
     items = [(1, "Which river crosses old Kaban?"), (2, "长江是亚洲最长的河流，发源于青藏高原。"), (3, "tiny"), (4, None), (5, "...")]
     docs = [(1, prose(4, 40) + " which river, crosses OLD kaban " + prose(5, 30)), (2, "我们知道长江是亚洲最长的河流，发源于青藏高原。它很长。"),
@@ -277,7 +290,7 @@ def test_leaks_with_a_third_of_the_words_replaced_in_a_large_corpus(spark, monke
     vocabulary = [a + b for a in WORDS for b in WORDS]
     texts = [" ".join(rng.choices(vocabulary, k=n)) + ". " + " ".join(rng.choices(vocabulary, k=5)) for n in [10, 11, 25, 40] * 5]
     items = [decontaminate.as_item(i, text.encode()) for i, text in enumerate(texts)]
-    index = decontaminate.build_index(spark.range(1), items)
+    index, = decontaminate.build_indexes(spark.range(1), items)
     for i, item in enumerate(items):
         words = list(item.words)
         for at in rng.sample(range(len(words) - item.answer), len(words) // 3):
