@@ -200,6 +200,23 @@ def test_vectors_equal_brute_force(spark):
         assert all(got[i].n_links == 0 and got[i].kept for i, _, _ in bad)
 
 
+def test_tiles_that_cannot_link_do_not_meet(spark):
+    rng = np.random.default_rng(9)
+    centres = rng.standard_normal((12, 24))
+    vectors = np.repeat(centres, 50, axis=0) + rng.normal(0, 0.12, (600, 24))
+    vectors[300:350] = centres[0] + np.linspace(0, 3, 50)[:, None] * centres[1]  # a chain from one centre towards another
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = unit @ unit.T >= 0.98
+    reached = links.copy()
+    while (wider := reached @ links).sum() > reached.sum():
+        reached = wider
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_vectors(frame, tile=40).collect()}
+    assert got == {i: (int(links[i].sum()) - 1, int(reached[i].argmax())) for i in range(600)}
+    classes = frame.selectExpr("*", "1L AS copies", "size(embedding) AS size")
+    assert embeddings.meetings(classes, 0.98, 40).count() < 600 * 15 / 3  # 15 tiles, most of them out of reach
+
+
 def test_vectors_of_any_magnitude_and_odd_tables(spark):
     v = np.random.default_rng(5).standard_normal(16)
     scales = [1.0, 1e-170, 1e170, 1e-300, 1e300]
