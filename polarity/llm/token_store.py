@@ -59,7 +59,8 @@ def encode_levels(ids: np.ndarray) -> list[tuple[bytes, bytes, bytes]]:
 
 
 def open_filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path in it."""
+    """The file system of a path or URI, and the path in it.  Spark's name for S3, ``s3a``, is known too."""
+    path = re.sub("^s3a:", "s3:", path)
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("/") else re.sub("^file:/*", "/", path))
 
 

@@ -120,6 +120,13 @@ def test_token_files_round_trip(spark, odd_docs, tmp_path):
     assert token_store.read_tokens(token_store.write_tokens(odd_docs.where("false"), vocabulary_path(), 2)).count() == 0
 
 
+def test_token_files_lie_where_spark_writes():
+    # The bucket is made up; naming its region keeps the test off the network.
+    system, inner = token_store.open_filesystem("s3a://corpus/tokens/x.dac?region=us-east-1")
+    assert (system.type_name, inner) == ("s3", "corpus/tokens/x.dac")
+    assert token_store.open_filesystem("file:/data/x.dac")[1] == token_store.open_filesystem("/data/x.dac")[1] == "/data/x.dac"
+
+
 def test_any_token_is_read_alone(tmp_path, monkeypatch):
     monkeypatch.setattr(token_store, "SEGMENT_IDS", 3000)
     ids = np.random.default_rng(1).choice([3, 255, 256, 50_000, 70_000, 2**32 - 1], 10_000).astype(np.uint32)
