@@ -154,8 +154,9 @@ def meetings(classes: DataFrame, min_cosine: float, tile: int, pivots: int = PIV
     cells = dealt.groupBy("label", "size", "cell").agg(F.count("*").alias("n"), F.max("angle").alias("widest")).withColumn(
         "begin", F.coalesce(F.sum("n").over(before), F.lit(0)))
     by_cell = F.map_from_entries(F.collect_list(F.struct("cell", F.struct("n", "widest", "begin"))))
-    layout = cells.groupBy("label", "size").agg(by_cell.alias("known")).select("label", "size", F.transform(
-        F.sequence(F.lit(0), F.lit(pivots - 1)), lambda c: F.col("known")[c]).alias("cells"))
+    # Written first, so that its size decides the join: while it is small, no vector is shuffled for it.
+    layout = materialize(cells.groupBy("label", "size").agg(by_cell.alias("known")).select("label", "size", F.transform(
+        F.sequence(F.lit(0), F.lit(pivots - 1)), lambda c: F.col("known")[c]).alias("cells")), "vector-cells")
 
     def tile_at(position: Column) -> Column:
         return F.floor(position / tile).cast("long")
