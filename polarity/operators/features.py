@@ -17,7 +17,7 @@ from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polarity.functions.hashing import bucket, bucket_names
+from polarity.functions.hashing import bucket_names, buckets
 from polarity.functions.text import char_ngrams, clean_text, tokenize
 
 TermsFn = Callable[[Column], Column]
@@ -95,17 +95,19 @@ def hashed_tf_long(
 ) -> DataFrame:
     """One row per (key, bucket) a term of the row falls in, with its count ``tf``.
 
-    Rows equal in ``keys`` are copies, so each key counts once.  The plan has
-    one shuffle: ``dropDuplicates(keys)`` keeps the first copy map-side before
+    Rows equal in ``keys`` are copies, so each key counts once.  Finding them is
+    the only shuffle: ``dropDuplicates(keys)`` keeps the first copy map-side before
     rows are hash-partitioned by ``keys`` (so even a key with a third of all
-    rows moves as one row per task), and the per-bucket count groups by a
-    superset of ``keys``, so it reuses that partitioning; all terms of a row
-    are counted in the task that holds it.
+    rows moves as one row per task).  Terms are counted within their row, so a
+    task holds the counts of one text at a time, however many rows it has.
     """
     keys = list(keys)
     rows = df.where(F.col(text).isNotNull()).select(*keys, text).dropDuplicates(keys)
-    exploded = rows.select(*keys, F.explode(terms_fn(F.col(text))).alias("__term"))
-    return (
-        exploded.groupBy(*keys, bucket(F.col("__term"), n).cast("int").alias("bucket"))
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
+    # Equal buckets stand together once sorted; a bucket's count is the way from its first place to the next bucket's.
+    found = rows.select(*keys, F.array_sort(buckets(terms_fn(F.col(text)), n)).alias("__found"))
+    first = F.transform("__found", lambda b, i: F.when((i == 0) | (b != F.get("__found", i - 1)), i))
+    placed = found.select(*keys, "__found", F.filter(first, lambda i: i.isNotNull()).alias("__first"))
+    counts = F.transform("__first", lambda i, k: F.struct(
+        F.get("__found", i).cast("int").alias("bucket"),
+        (F.coalesce(F.get("__first", k + 1), F.size("__found")) - i).cast("long").alias("tf")))
+    return placed.select(*keys, F.inline(counts))

@@ -92,6 +92,11 @@ def test_long_form_plan_has_one_shuffle_after_map_side_dedupe(spark, small):
     assert "partial_first" in plan
 
 
+def test_terms_are_counted_within_their_row(spark, small):
+    plan = queries.hashed_trigram_tf(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Generate")]
+
+
 def test_keyed_split_laws(spark, medium):
     lab = spark.read.parquet(f"{medium}/tweets_labelled.parquet")
     a = {(r.id, r.side) for r in lab.select("id", D.split_side(F.col("id"), 0.7).alias("side")).collect()}
