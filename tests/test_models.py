@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from polarity.operators import datasets as D
-from polarity.operators.models import ClusterModel, FeatureSpec, SentimentModel
+from polarity.operators.models import ClusterModel, FeatureSpec, SentimentModel, kmeans_partitions
 from polarity.plans import jobs, queries
 
 
@@ -120,3 +120,7 @@ def test_cluster_words_laws(spark, small):
 def test_pmml_export(spark, small):
     doc = queries.kmeans_pmml_export(spark, small).first().pmml
     assert "<PMML" in doc and doc.count("<Cluster ") == 3
+
+
+def test_large_fits_get_larger_tasks():
+    assert [kmeans_partitions(n) for n in (0, 80_000, 800_000, 8_000_000, 48_000_000)] == [8, 8, 32, 96, 192]
