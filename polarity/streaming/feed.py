@@ -149,7 +149,8 @@ def hourly_sentiment(messages: DataFrame, model_path: str, table: str, checkpoin
         F.count("*").alias("n_posts"), *[F.count_if(F.col("prediction") == c).alias(f"n_{c}") for c in range(classes)])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
+        # The few hours are gathered after they are counted; coalesce would count them all in one task.
+        batch.repartition(1).write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -65,3 +65,15 @@ def test_score_stream_equals_batch_scoring(spark, medium, tmp_path):
     batch = model.predict(stream.posts_with_text(messages)).select(*KEYS, "tweet_id", "prediction")
     assert _unique_keys(got)
     assert _rows(got.select(*KEYS, "tweet_id", "prediction")) == _rows(batch)
+
+
+def test_hours_are_counted_in_all_partitions(spark, small, tmp_path):
+    w = str(tmp_path)
+    jobs.classify_holdout(read_table(spark, small, "tweets_labelled")).model.save(f"{w}/model")
+    read_table(spark, small, "media_feed").write.parquet(f"{w}/landing")
+    query = stream.hourly_sentiment(stream.feed_stream(spark, f"{w}/landing"), f"{w}/model", f"{w}/hours", f"{w}/ckpt")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds}
+    tasks = [tracker.getStageInfo(s).numTasks for s in stages]
+    assert tasks.count(int(spark.conf.get("spark.sql.shuffle.partitions"))) >= 2  # finding copies, counting
