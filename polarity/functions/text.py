@@ -28,6 +28,8 @@ features match historical outputs.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,7 +44,8 @@ DOTS = r"\.{2,}"
 # The look-behind starts a run at its first character only, which keeps long inner runs linear.
 EDGES = r"\A[\x00-\x20]+|(?<![\x00-\x20])[\x00-\x20]+\z"
 SPACES = r"\s+"
-PUNCT = r"[^\w\s.$]"
+# Java looks single characters up in a table, but tries classes and ranges one by one, which takes ten times as long.
+PUNCT = rf"[^{string.ascii_letters}{string.digits}_ \t\n\x0B\f\r.$]"
 WORD = r"\A[a-zA-Z][a-zA-Z0-9._]*\z"
 # A kept word inside text whose only separator is the single space.
 WORD_IN_TEXT = r"(?<![^ ])[a-zA-Z][a-zA-Z0-9._]*(?![^ ])"

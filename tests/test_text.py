@@ -130,3 +130,9 @@ def test_no_python_in_cleaning_plan(spark, medium):
 def test_char_ngrams_other_widths(spark):
     assert _apply(spark, lambda c: T.char_ngrams(c, 1), ["", "ab"]) == [[], ["a", "b"]]
     assert _apply(spark, lambda c: T.char_ngrams(c, 4), ["abc", "abcde"]) == [["abc"], ["abcd", "bcde"]]
+
+
+def test_punctuation_is_everything_outside_the_kept_classes(spark):
+    chars = spark.range(1, 0x3000).select(F.char("id").alias("c")).unionByName(
+        spark.createDataFrame([("é",), ("\u2028",), ("\U0001f600",), ("a\x0b\x0c.$_-b",)], "c string"))
+    assert chars.where(T.strip_punctuation("c") != F.regexp_replace("c", r"[^\w\s.$]", "")).count() == 0
