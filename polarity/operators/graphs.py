@@ -95,8 +95,9 @@ def link_ranks(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolera
         if change <= tolerance:
             return ranks.select("node", "rank")
         anywhere = (1 - damping * (moved or 0.0)) / total
-        given = shares.join(ranks.select(F.col("node").alias("a"), "rank"), "a").groupBy(F.col("b").alias("node")).agg(
+        # Merge joins: a broadcast would pass the ranks through the driver in every round.
+        given = shares.join(ranks.select(F.col("node").alias("a"), "rank").hint("merge"), "a").groupBy(F.col("b").alias("node")).agg(
             F.sum(F.col("rank") * F.col("share")).alias("given"))
         rank = F.lit(anywhere) + damping * F.coalesce("given", F.lit(0.0))
-        ranks = materialize(ranks.join(given, "node", "left").select(
+        ranks = materialize(ranks.join(given.hint("merge"), "node", "left").select(
             "node", "links", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("change")), "ranks")

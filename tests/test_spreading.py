@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from polarity.functions.text import clean_text
+from polarity.operators import graphs
 from polarity.plans import histories, jobs, queries, spreading
-from polarity.sources.tables import read_table
+from polarity.sources.tables import materialize, read_table
 
 START = dt.datetime(2026, 3, 1)
 RAW = ("tweet_id long, fetched_at timestamp, created_at timestamp, user_id long, retweet_of long, reply_to long, "
@@ -177,3 +178,17 @@ def test_current_posts_do_not_depend_on_batches(spark, small, scratch):
         if r.tweet_id not in latest or latest[r.tweet_id].fetched_at < r.fetched_at:
             latest[r.tweet_id] = r
     assert tables[0] == tables[1] == Counter(map(repr, latest.values()))
+
+
+def test_rounds_of_ranks_are_not_sent_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def keep(df, name):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return materialize(df, name)
+
+    monkeypatch.setattr(graphs, "materialize", keep)
+    nodes = spark.createDataFrame([(1,), (2,), (3,)], "node long")
+    graphs.link_ranks(nodes, spark.createDataFrame([(1, 2, 1), (2, 3, 1)], "a long, b long, n long"), tolerance=0.5)
+    rounds = [plan for name, plan in plans if name == "ranks"][1:]
+    assert rounds and not any("Broadcast" in plan for plan in rounds)
