@@ -5,6 +5,7 @@ from __future__ import annotations
 import struct
 from collections import Counter
 
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from polarity.functions.hashing import bucket
@@ -97,6 +98,15 @@ def test_terms_are_counted_within_their_row(spark, small):
     assert "Aggregate" not in plan[:plan.index("Generate")]
 
 
+def test_vectors_of_odd_rows(spark):
+    df = spark.createDataFrame([(["a", "b", "a"],), ([],), (["good"],)], "terms array<string>")
+    plain = with_hashed_tf(df, F.col("terms"), 2000)
+    assert "ArrowEvalPython" in plain._jdf.queryExecution().executedPlan().toString()  # a batch of rows at a time
+    a, b = murmur_bucket("a", 2000), murmur_bucket("b", 2000)
+    assert [r.features for r in plain.collect()] == [
+        SparseVector(2000, {a: 2.0, b: 1.0}), SparseVector(2000, {}), SparseVector(2000, {168: 1.0})]
+
+
 def test_keyed_split_laws(spark, medium):
     lab = spark.read.parquet(f"{medium}/tweets_labelled.parquet")
     a = {(r.id, r.side) for r in lab.select("id", D.split_side(F.col("id"), 0.7).alias("side")).collect()}
