@@ -33,10 +33,10 @@ def post_words(raw: DataFrame) -> DataFrame:
     ``n`` is the number of such posts and ``size`` that of their words; posts
     with a single word link nothing and are left out.
     """
-    words = F.array_sort(F.array_distinct(tokenize(clean_text(F.col("tweets")))))
-    posts = latest_posts(raw, []).select(words.alias("words")).where(F.size("words") > 1)
-    merged = posts.groupBy("words").agg(F.count("*").alias("n"))
-    merged = materialize(merged.withColumn("post", F.monotonically_increasing_id()), "word-sets")
+    texts = latest_posts(raw, []).select(clean_text(F.col("tweets")).alias("text"))
+    merged = texts.groupBy(F.array_sort(F.array_distinct(tokenize(F.col("text")))).alias("words")).agg(F.count("*").alias("n"))
+    # Filtered once written: Spark would move the filter to the raw posts and clean each of them several times for it.
+    merged = materialize(merged.withColumn("post", F.monotonically_increasing_id()), "word-sets").where(F.size("words") > 1)
     return merged.select("post", "n", F.size("words").alias("size"), F.explode("words").alias("word"))
 
 
