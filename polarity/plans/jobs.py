@@ -27,7 +27,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +54,8 @@ from polarity.sources.tables import materialize
 RAW_KEYS = ["tweet_id", "fetched_at"]
 PENALTIES = (0.0, 0.01, 0.1, 1.0)
 TRAIN_WEIGHT = 0.7
+# Between the many short rounds of one fit the cores wait for the driver; other fits use them meanwhile.
+FITS_AT_ONCE = 5
 
 
 @dataclass
@@ -232,7 +237,13 @@ def score_folds(vectors: DataFrame, folds: int = 5, reg: float = 0.0, probabilit
     blank = vectors.sparkSession.createDataFrame(
         [(float(c), SparseVector(first[0].size if first else 1, {})) for c in CLASSES], ["label", "features"])
     filled = {r.fold for r in vectors.select("fold").distinct().collect()}
-    models = [fit_classifier(vectors.where(F.col("fold") != k) if filled - {k} else blank, reg=reg) for k in range(folds)]
+
+    @inheritable_thread_target(vectors.sparkSession)
+    def fit(k: int) -> LogisticRegressionModel:
+        return fit_classifier(vectors.where(F.col("fold") != k) if filled - {k} else blank, reg=reg)
+
+    with ThreadPool(min(folds, FITS_AT_ONCE)) as pool:
+        models = pool.map(fit, range(folds), chunksize=1)
     return reduce(DataFrame.unionByName, [
         classify(model, vectors.where(F.col("fold") == k), probabilities=probabilities).drop("features")
         for k, model in enumerate(models)])
