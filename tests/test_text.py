@@ -136,3 +136,10 @@ def test_punctuation_is_everything_outside_the_kept_classes(spark):
     chars = spark.range(1, 0x3000).select(F.char("id").alias("c")).unionByName(
         spark.createDataFrame([("é",), ("\u2028",), ("\U0001f600",), ("a\x0b\x0c.$_-b",)], "c string"))
     assert chars.where(T.strip_punctuation("c") != F.regexp_replace("c", r"[^\w\s.$]", "")).count() == 0
+
+
+def test_edges_are_trimmed_without_a_pattern(spark):
+    rows = spark.createDataFrame([("\x00 \x1f a \x01 b\t\n\x00",), (" \n",), ("\xa0a\xa0",), (None,)], ["tweets"])
+    squeezed = rows.select(T.squeeze_whitespace("tweets").alias("t"))
+    assert [r.t for r in squeezed.collect()] == ["a \x01 b", "", "\xa0a\xa0", None]
+    assert squeezed._jdf.queryExecution().analyzed().toString().count("regexp_replace") == 1
