@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from polarity.functions.hashing import bucket
 from polarity.operators import datasets as D
-from polarity.operators.features import hashed_tf_long, with_hashed_tf, word_terms
+from polarity.operators.features import bucket_numbers, hashed_tf_long, with_hashed_tf, word_terms
 from polarity.plans import queries
 
 M32 = 0xFFFFFFFF
@@ -127,3 +127,9 @@ def test_random_split_sizes(spark, medium):
     usable = D.usable_labelled(spark.read.parquet(f"{medium}/tweets_labelled.parquet")).count()
     assert total == usable
     assert abs(sizes["train"] - 0.7 * total) <= 4 * (0.21 * total) ** 0.5
+
+
+def test_bucket_numbers_hash_into_their_buckets(spark):
+    for n in (1, 7, 2000):
+        rows = spark.range(1).select(F.posexplode(bucket_numbers(spark, n)).alias("b", "number"))
+        assert [r.b for r in rows.select(bucket(F.col("number"), n).alias("b")).collect()] == list(range(n))
