@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from polarity.operators import datasets as D
-from polarity.operators.models import ClusterModel, FeatureSpec, SentimentModel, kmeans_partitions
+from polarity.operators.models import ClusterModel, FeatureSpec, SentimentModel, fit_kmeans, kmeans_partitions
 from polarity.plans import jobs, queries
 
 
@@ -124,3 +125,8 @@ def test_pmml_export(spark, small):
 
 def test_large_fits_get_larger_tasks():
     assert [kmeans_partitions(n) for n in (0, 80_000, 800_000, 8_000_000, 48_000_000)] == [8, 8, 32, 96, 192]
+
+
+def test_clusters_are_fitted_without_a_pass_to_choose_the_solver(spark):
+    rows = spark.createDataFrame([(SparseVector(9, {i: 1.0}),) for i in range(9)], ["features"])
+    assert fit_kmeans(rows, k=2).getSolver() == "row"
