@@ -9,7 +9,9 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from polarity.functions.hashing import bucket
+from polarity.functions.text import char_ngrams
 from polarity.operators import datasets as D
+from polarity.operators import features
 from polarity.operators.features import bucket_numbers, hashed_tf_long, with_hashed_tf, word_terms
 from polarity.plans import queries
 
@@ -133,3 +135,17 @@ def test_bucket_numbers_hash_into_their_buckets(spark):
     for n in (1, 7, 2000):
         rows = spark.range(1).select(F.posexplode(bucket_numbers(spark, n)).alias("b", "number"))
         assert [r.b for r in rows.select(bucket(F.col("number"), n).alias("b")).collect()] == list(range(n))
+
+
+def test_trigram_vectors_equal_the_hashed_terms(spark, small, monkeypatch):
+    # Made-up texts: short ones, characters that no cleaned text has, and one longer than what is counted at once.
+    texts = ["", "a", "ab", "abc", "aaaa aaaa", "USER_MENTION a.b_c 09", "über", "a\tb", "$x", "日本", "x\0y", "no more " * 40]
+    posts = queries.clean_text(spark, small).where("tweets IS NOT NULL").select("tweets")
+    df = posts.union(spark.createDataFrame([(t,) for t in texts], "tweets string")).coalesce(1)
+    monkeypatch.setattr(features, "CHARACTERS_AT_ONCE", 100)
+    both = features.with_trigram_tf(with_hashed_tf(df, char_ngrams("tweets"), 2000, "want"), "tweets", 2000, "got")
+    rows = both.select("tweets", "want", "got").collect()
+    assert len(rows) > len(texts)
+    assert [r.tweets for r in rows if r.want != r.got] == []
+    plain = df.select("tweets", features.plain_trigram_tf(spark, F.col("tweets"), 2000).alias("v")).where("v IS NULL")
+    assert {r.tweets for r in plain.collect()} == {"über", "a\tb", "$x", "日本", "x\0y"}
