@@ -78,6 +78,12 @@ def test_cross_evaluate_lexical_is_a_share(spark, small):
     assert 0.0 <= value <= 1.0
 
 
+def test_cross_evaluate_writes_the_pseudo_labels_only_once(spark, small, monkeypatch):
+    monkeypatch.setattr(queries, "materialize", None)
+    posts = spark.read.parquet(f"{small}/tweets_raw.parquet").where("tweets IS NOT NULL")
+    assert queries.cross_evaluate(spark, small).count() == posts.count()
+
+
 def test_classify_lexical_beats_the_largest_class(spark, medium):
     scored = queries.classify_lexical(spark, medium)
     usable = D.usable_labelled(spark.read.parquet(f"{medium}/tweets_labelled.parquet"), "label_lexical")
