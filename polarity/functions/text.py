@@ -35,7 +35,8 @@ from pyspark.sql import functions as F
 
 # Java regex patterns of the cleaner (white space is Java's \s: space, \t, \n, \x0B, \f, \r).
 MENTION = r"@\S+"
-URL = r"www\.\S+|https?://\S+"
+# The first letters come first, so that most places are passed over at once.
+URL = r"[wh](?:(?<=w)ww\.|(?<=h)ttps?://)\S+"
 HASHTAG = r"#(\S+)"
 # The word "rt": neither neighbour is a letter, digit or underscore of any script.
 # The letters come first, so that the neighbours are looked at only where "rt" stands.
@@ -43,12 +44,13 @@ RETWEET = r"rt(?<![\p{L}\p{Nd}_]rt)(?![\p{L}\p{Nd}_])"
 DOTS = r"\.{2,}"
 # Java's String.trim(): every character from U+0000 to U+0020 at either end.
 EDGES = "".join(map(chr, range(0x21)))
-SPACES = r"\s+"
+# Runs of white space other than the single space, which may stay as it is.
+SPACES = r"[ \t\n\x0B\f\r](?:[ \t\n\x0B\f\r]+|(?<! ))"
 # Java looks single characters up in a table, but tries classes and ranges one by one, which takes ten times as long.
 PUNCT = rf"[^{string.ascii_letters}{string.digits}_ \t\n\x0B\f\r.$]"
 WORD = r"\A[a-zA-Z][a-zA-Z0-9._]*\z"
-# A kept word inside text whose only separator is the single space.
-WORD_IN_TEXT = r"(?<![^ ])[a-zA-Z][a-zA-Z0-9._]*(?![^ ])"
+# A token that is no kept word, with the space before it, in text where a space stands before and after each token.
+NO_WORD_IN_TEXT = rf" (?![{string.ascii_letters}][{string.ascii_letters}{string.digits}._]*+ )[^ ]*"
 
 # Emoticons, in the order they are tried at one position.
 # Smile :) : ) :-) (: ( : (-: :')  laugh :d : d :-d ;d ;-d xd x-d  love <3 :*  wink ;) ;-) (; (-;
@@ -164,11 +166,12 @@ def clean_text(c: Column | str, emoticons: bool = False) -> Column:
 
     After step 8 the text holds only ASCII letters, digits, ``_``, ``.``, ``$``
     and single-byte spaces, so "split on spaces, keep word-like tokens, join"
-    equals extracting the space-delimited runs that match the word pattern.
+    equals deleting the few space-delimited runs that do not match the word pattern.
     That is one regex pass instead of an array and a lambda per row; the test
     suite checks the two forms agree.  Null stays null; the result may be ``""``.
     """
-    return F.array_join(F.regexp_extract_all(normalise(c, emoticons), F.lit(WORD_IN_TEXT), 0), " ")
+    spaced = F.concat(F.lit(" "), normalise(c, emoticons), F.lit(" "))
+    return F.ltrim(F.regexp_replace(spaced, NO_WORD_IN_TEXT, ""))
 
 
 def clean_text_by_tokens(c: Column | str, emoticons: bool = False) -> Column:

@@ -8,7 +8,9 @@ Spark, so any file system Spark can write (HDFS, object stores) works.
 
 Fits are ``spark.ml`` estimators.  They persist their own training vectors for
 the iterations and release them afterwards; everything upstream is
-deterministic, so a lost executor's blocks are simply recomputed.
+deterministic, so a lost executor's blocks are simply recomputed.  What they are
+given is kept on disk (``READ_FEW_TIMES``), so that the memory is left to the
+vectors that every iteration reads.
 """
 
 from __future__ import annotations
@@ -110,6 +112,9 @@ def class_label(c: Column, classes: int = 3) -> Column:
     )
 
 
+# Where vectors are kept that a fit copies and that are read only once or twice more.
+READ_FEW_TIMES = StorageLevel.DISK_ONLY
+
 # Rows per task for iterative fits.  Each L-BFGS or k-means round is one pass in
 # which every task returns a full gradient (classes x features doubles) or the
 # centre sums (k x features), so tiny partitions make the rounds cost more in
@@ -189,9 +194,8 @@ def fit_kmeans(
     km = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol=features,
                 predictionCol="__cluster", initMode="k-means||")
     mark = F.xxhash64(features)
-    low, high = vectors.agg(F.min(mark), F.max(mark)).first()
-    if low == high:
-        first = vectors.select(features).first()
+    first = vectors.select(features, mark.alias("mark")).first()
+    if first is None or vectors.where(mark != first.mark).isEmpty():  # stops at the first other vector
         only = first[0].toArray() if first else np.zeros(width)
         pair = vectors.sparkSession.createDataFrame([(DenseVector(only),), (DenseVector(only + 1),)], [features])
         return km.setK(2).fit(pair.coalesce(1))
@@ -375,7 +379,7 @@ def kmeans_partitions(rows: int) -> int:
 
 
 def placed_vectors(df: DataFrame, spec: FeatureSpec, order: list[str], text: str = "tweets") -> DataFrame:
-    """``df`` with the vectors of ``text`` in ``__features``, persisted (memory and disk) for a k-means fit.
+    """``df`` with the vectors of ``text`` in ``__features``, persisted (on disk) for a k-means fit.
 
     Equal rows are merged before they are moved, with their number in ``__copies``;
     ``with_copies`` brings them back.  Seeding depends on how rows are placed, so they are placed by their
@@ -384,7 +388,7 @@ def placed_vectors(df: DataFrame, spec: FeatureSpec, order: list[str], text: str
     """
     merged = df.groupBy(*df.columns).agg(F.count("*").cast("double").alias("__copies"))
     placed = merged.repartition(kmeans_partitions(df.count()), *order).sortWithinPartitions(*order)
-    return spec.featurize(placed, text, "__features").persist(StorageLevel.MEMORY_AND_DISK)
+    return spec.featurize(placed, text, "__features").persist(READ_FEW_TIMES)
 
 
 def with_copies(merged: DataFrame) -> DataFrame:
@@ -442,7 +446,7 @@ def fit_clusters(
     """Fit k-means on the hashed features of ``text`` and number the clusters.
 
     Returns the model and ``df`` with a ``cluster`` column.  The rows with
-    their vectors are persisted (memory and disk) so that the fit, the
+    their vectors are persisted (on disk) so that the fit, the
     numbering pass and the caller's output clean and hash each text once;
     ``release`` the result when done.
     """
@@ -450,6 +454,9 @@ def fit_clusters(
     kmeans = fit_kmeans(kept, k=k, max_iter=max_iter, tol=tol, seed=seed, features="__features", weight="__copies",
                         width=spec.n)
     kmeans.setFeaturesCol("__features").setPredictionCol("cluster")
-    numbering = cluster_numbering(kmeans.transform(kept), "cluster", order, len(kmeans.clusterCenters()))
+    # Numbering reads the clusters several times, but the vectors only once.
+    assigned = kmeans.transform(kept).select("cluster", *order).persist(StorageLevel.MEMORY_AND_DISK)
+    numbering = cluster_numbering(assigned, "cluster", order, len(kmeans.clusterCenters()))
+    assigned.unpersist()
     kmeans = reorder_centres(df.sparkSession, kmeans, numbering)
     return ClusterFit(ClusterModel(kmeans, spec), with_copies(kmeans.transform(kept).drop("__features")), kept)

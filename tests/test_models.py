@@ -7,7 +7,14 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from polarity.operators import datasets as D
-from polarity.operators.models import ClusterModel, FeatureSpec, SentimentModel, fit_kmeans, kmeans_partitions
+from polarity.operators.models import (
+    ClusterModel,
+    FeatureSpec,
+    SentimentModel,
+    fit_kmeans,
+    kmeans_partitions,
+    placed_vectors,
+)
 from polarity.plans import jobs, queries
 
 
@@ -130,3 +137,11 @@ def test_large_fits_get_larger_tasks():
 def test_clusters_are_fitted_without_a_pass_to_choose_the_solver(spark):
     rows = spark.createDataFrame([(SparseVector(9, {i: 1.0}),) for i in range(9)], ["features"])
     assert fit_kmeans(rows, k=2).getSolver() == "row"
+
+
+def test_clustering_leaves_the_memory_to_the_fit(spark):
+    posts = spark.createDataFrame([(1, "one text"), (2, "another")], "id long, tweets string")
+    vectors = placed_vectors(posts, FeatureSpec(n=50, mode="chars"), ["id"])
+    level = vectors.storageLevel
+    vectors.unpersist()
+    assert level.useDisk and not level.useMemory
