@@ -137,7 +137,7 @@ def iteration_input(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> tuple[
     ``rows_per_task`` per partition.  Counting also fills the cache, so the
     expensive upstream work (cleaning, hashing) runs once.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(READ_FEW_TIMES)
     rows = kept.count()
     parts = kept.rdd.getNumPartitions()
     wanted = max(1, math.ceil(rows / rows_per_task))

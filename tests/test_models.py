@@ -12,6 +12,7 @@ from polarity.operators.models import (
     FeatureSpec,
     SentimentModel,
     fit_kmeans,
+    iteration_input,
     kmeans_partitions,
     placed_vectors,
 )
@@ -145,3 +146,10 @@ def test_clustering_leaves_the_memory_to_the_fit(spark):
     level = vectors.storageLevel
     vectors.unpersist()
     assert level.useDisk and not level.useMemory
+
+
+def test_classifiers_leave_the_memory_to_the_fit(spark):
+    kept, rows = iteration_input(spark.range(100))
+    level, n = kept.storageLevel, rows.count()
+    kept.unpersist()
+    assert level.useDisk and not level.useMemory and n == 100
